@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txnlake.functions import json_rules as J
 from txnlake.functions import scoring as S
 from txnlake.functions.timeparse import micros, parse_iso_utc
+from txnlake.operators.projection import fence
 from txnlake.operators.velocity import DEFAULT_BUCKET_US, trailing_count
 from txnlake.session import read_table
 
@@ -52,19 +53,7 @@ def validate(raw: DataFrame) -> DataFrame:
     fields = J.raw_event_fields(F.col("_obj"))
     staged = staged.withColumns({name: F.when(valid, expr) for name, expr in fields.items()})
     rules = [f"rule_{name}" for name in checks]
-    return _fence(staged, raw.columns, ["outcome", "status", "reasons", *J.RAW_EVENT_FIELDS, *rules])
-
-
-def _fence(df: DataFrame, keep: list[str], derived: list[str]) -> DataFrame:
-    """Emit ``derived`` columns through a one-row generator.
-
-    Filters on derived columns (``status = 'valid'``) then stay above the
-    generator instead of being pushed below it, where the optimizer would
-    inline the whole parsing expression into the filter and parse every
-    payload once more per reference.
-    """
-    packed = F.array(F.struct(*[F.col(c) for c in derived]))
-    return df.select(*keep, F.inline(packed))
+    return fence(staged, raw.columns, ["outcome", "status", "reasons", *J.RAW_EVENT_FIELDS, *rules])
 
 
 def decode_records(raw: DataFrame) -> DataFrame:
