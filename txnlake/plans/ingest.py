@@ -88,17 +88,26 @@ def dead_letter_reasons(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_event_time(validated: DataFrame) -> DataFrame:
+    """Add ``parsed_time`` (the payload timestamp when it is an ISO-8601
+    date-time) and ``event_time`` (that, else the arrival time); both are null
+    on invalid rows."""
+    parsed_time = parse_iso_utc(F.col("timestamp"))
+    return validated.withColumns(
+        {
+            "parsed_time": parsed_time,
+            "event_time": F.when(
+                F.col("status") == "valid", F.coalesce(parsed_time, F.col("broker_ts"))
+            ),
+        }
+    )
+
+
 def valid_events(raw: DataFrame) -> DataFrame:
     """Valid records with ``event_time`` (ISO timestamp, else arrival time)."""
-    v = validate(raw).filter(F.col("status") == "valid")
-    parsed_time = parse_iso_utc(F.col("timestamp"))
+    v = with_event_time(validate(raw)).filter(F.col("status") == "valid")
     return v.select(
-        "seq",
-        "value",
-        "broker_ts",
-        *J.RAW_EVENT_FIELDS,
-        parsed_time.alias("parsed_time"),
-        F.coalesce(parsed_time, F.col("broker_ts")).alias("event_time"),
+        "seq", "value", "broker_ts", *J.RAW_EVENT_FIELDS, "parsed_time", "event_time"
     )
 
 
