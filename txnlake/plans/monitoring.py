@@ -174,3 +174,82 @@ def fraud_score_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def velocity_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return velocity_histogram(read_table(spark, tables_dir, "bronze_files"))
+
+
+# Reference SQL (DuckDB) over the consumer_log and offset_samples tables.
+
+OUTCOME_COUNTS_SQL = """
+WITH l AS (SELECT DISTINCT ON (log_id) * FROM consumer_log)
+SELECT 'processed' AS metric, 'success' AS label, CAST(COUNT(*) AS BIGINT) AS events
+FROM l WHERE status = 'success' HAVING COUNT(*) > 0
+UNION ALL
+SELECT 'failed', error_type, CAST(COUNT(*) AS BIGINT) FROM l WHERE status = 'failed' GROUP BY error_type
+UNION ALL
+SELECT 'upload_error', upload_error, CAST(COUNT(*) AS BIGINT)
+FROM l WHERE upload_error IS NOT NULL GROUP BY upload_error
+UNION ALL
+SELECT 'dead_letter', NULL, CAST(COUNT(*) AS BIGINT) FROM l WHERE upload_prefix = 'dlq' HAVING COUNT(*) > 0
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+WITH l AS (SELECT DISTINCT ON (log_id) processing_seconds, upload_seconds FROM consumer_log),
+v AS (
+  SELECT 'processing' AS metric, processing_seconds AS x FROM l WHERE processing_seconds IS NOT NULL
+  UNION ALL
+  SELECT 'upload', upload_seconds FROM l WHERE upload_seconds IS NOT NULL
+),
+b AS (
+  SELECT metric, bound, CAST(CASE WHEN bound = '+Inf' THEN 'Infinity' ELSE bound END AS DOUBLE) AS lim
+  FROM (VALUES
+    ('processing', '0.01'), ('processing', '0.05'), ('processing', '0.1'), ('processing', '0.5'),
+    ('processing', '1.0'), ('processing', '5.0'), ('processing', '+Inf'),
+    ('upload', '0.005'), ('upload', '0.01'), ('upload', '0.025'), ('upload', '0.05'), ('upload', '0.075'),
+    ('upload', '0.1'), ('upload', '0.25'), ('upload', '0.5'), ('upload', '0.75'), ('upload', '1.0'),
+    ('upload', '2.5'), ('upload', '5.0'), ('upload', '7.5'), ('upload', '10.0'), ('upload', '+Inf')
+  ) t(metric, bound)
+)
+SELECT b.metric, b.bound,
+       CAST(SUM(CASE WHEN v.x <= b.lim THEN 1 ELSE 0 END) AS BIGINT) AS events,
+       SUM(v.x) AS value_sum
+FROM b JOIN v ON v.metric = b.metric
+GROUP BY b.metric, b.bound
+"""
+
+PROCESSING_RATE_SQL = """
+WITH l AS (SELECT DISTINCT log_id, epoch_us(logged_at) AS us FROM consumer_log WHERE status = 'success'),
+starts AS (SELECT DISTINCT (CAST(floor(us / 30000000) AS BIGINT) - k) * 30000000 AS ws FROM l, range(0, 10) t(k))
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 300000000) AS window_end,
+       CAST(COUNT(*) AS BIGINT) AS events, COUNT(*) / 300.0 AS rate
+FROM starts JOIN l ON l.us >= ws AND l.us < ws + 300000000
+GROUP BY ws
+"""
+
+PARTITION_LAG_SQL = """
+SELECT topic, "partition", consumer_group, sample_ts, end_offset, committed_offset,
+       end_offset - committed_offset AS lag
+FROM offset_samples
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", consumer_group ORDER BY sample_ts DESC) = 1
+"""
+
+_LAG_RUNS_SQL = """
+WITH s AS (SELECT DISTINCT topic, "partition", consumer_group, sample_ts, end_offset, committed_offset FROM offset_samples),
+m AS (SELECT *, end_offset - committed_offset AS lag,
+             COALESCE(end_offset - committed_offset > 10000, false) AS breach FROM s),
+r AS (SELECT *, SUM(CASE WHEN breach THEN 0 ELSE 1 END) OVER (
+        PARTITION BY topic, "partition", consumer_group ORDER BY sample_ts
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM m),
+b AS (SELECT *, MIN(sample_ts) OVER (PARTITION BY topic, "partition", consumer_group, run) AS breach_start
+      FROM r WHERE breach)
+"""
+
+SUSTAINED_LAG_ALERT_SQL = _LAG_RUNS_SQL + """
+SELECT topic, "partition", consumer_group, sample_ts, lag, breach_start
+FROM b WHERE epoch_us(sample_ts) - epoch_us(breach_start) >= 300000000
+"""
+
+LAG_BREACH_EPISODES_SQL = _LAG_RUNS_SQL + """
+SELECT topic, "partition", consumer_group, MIN(sample_ts) AS start_ts, MAX(sample_ts) AS end_ts,
+       CAST(COUNT(*) AS BIGINT) AS samples, MAX(lag) AS peak_lag,
+       epoch_us(MAX(sample_ts)) - epoch_us(MIN(sample_ts)) >= 300000000 AS fired
+FROM b GROUP BY topic, "partition", consumer_group, run
+"""

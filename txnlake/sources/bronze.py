@@ -143,3 +143,26 @@ def bronze_silver_reconciliation(
         .agg(F.count(F.lit(1)).alias("files"), F.count("_seen").alias("processed"))
         .withColumn("pending", F.col("files") - F.col("processed"))
     )
+
+
+# Reference SQL (DuckDB) over the bronze_files and silver_manifest tables.
+
+UNPROCESSED_FILES_SQL = """
+SELECT path, last_modified FROM bronze_files
+WHERE starts_with(path, 'bronze/enriched/') AND suffix(path, '.json')
+  AND path NOT IN (SELECT file_key FROM silver_manifest WHERE file_key IS NOT NULL)
+"""
+
+BRONZE_SILVER_RECONCILIATION_SQL = """
+WITH f AS (
+  SELECT path FROM bronze_files WHERE starts_with(path, 'bronze/enriched/') AND suffix(path, '.json')
+), m AS (SELECT DISTINCT file_key FROM silver_manifest)
+SELECT NULLIF(regexp_extract(path, '(^|/)year=([^/]*)/', 2), '') AS year,
+       NULLIF(regexp_extract(path, '(^|/)month=([^/]*)/', 2), '') AS month,
+       NULLIF(regexp_extract(path, '(^|/)day=([^/]*)/', 2), '') AS day,
+       CAST(COUNT(*) AS BIGINT) AS files,
+       CAST(COUNT(m.file_key) AS BIGINT) AS processed,
+       CAST(COUNT(*) - COUNT(m.file_key) AS BIGINT) AS pending
+FROM f LEFT JOIN m ON f.path = m.file_key
+GROUP BY 1, 2, 3
+"""
