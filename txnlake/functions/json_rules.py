@@ -94,50 +94,51 @@ def as_object(parsed: Column) -> Column:
     return variant_as(parsed, "map<string,variant>")
 
 
+def raw_event_parts(obj: Column) -> list[dict[str, Column]]:
+    """Stages of per-field columns for a raw event's member map, each stage
+    computed once and referenced by the next: the field variants
+    (``_f_<name>``), their JSON kinds (``_k_<name>``), then the typed values
+    (``_v_<name>``; strings only when the JSON value is a string, amount only
+    when it is a number)."""
+    fields = {f"_f_{n}": obj[n] for n in RAW_EVENT_FIELDS}
+    kinds = {f"_k_{n}": variant_kind(F.col(f"_f_{n}")) for n in RAW_EVENT_FIELDS}
+    values = {}
+    for n in RAW_EVENT_FIELDS:
+        kind = F.col(f"_k_{n}")
+        if n == "amount":
+            values[f"_v_{n}"] = F.when(kind.rlike(_NUMBER_KIND), variant_as(F.col(f"_f_{n}"), "double"))
+        else:
+            values[f"_v_{n}"] = F.when(kind == F.lit("STRING"), variant_as(F.col(f"_f_{n}"), "string"))
+    return [fields, kinds, values]
+
+
 def raw_event_checks(parsed: Column, obj: Column) -> dict[str, Column]:
-    """Boolean column per raw contract rule (true = rule broken) for a decoded
-    payload and its member map. Field rules apply only to objects and only to
-    present fields."""
+    """Boolean column per raw contract rule (true = rule broken), over the
+    columns of :func:`raw_event_parts`. Field rules apply only to objects and
+    only to present fields."""
     is_obj = obj.isNotNull()
-    field = {name: obj[name] for name in RAW_EVENT_FIELDS}
-    present = {name: field[name].isNotNull() for name in RAW_EVENT_FIELDS}
+    present = {n: F.col(f"_f_{n}").isNotNull() for n in RAW_EVENT_FIELDS}
+    value = {n: F.col(f"_v_{n}") for n in RAW_EVENT_FIELDS}
     n_present = sum((F.when(present[n], 1).otherwise(0) for n in RAW_EVENT_FIELDS), F.lit(0))
 
-    def present_and(name: str, ok: Column) -> Column:
+    def broken(name: str, ok: Column) -> Column:
         return is_obj & present[name] & ~F.coalesce(ok, F.lit(False))
 
-    def non_empty_string(name: str) -> Column:
-        return is_json_string(field[name]) & (F.length(variant_as(field[name], "string")) >= 1)
-
-    amount_ok = is_json_number(field["amount"]) & (variant_as(field["amount"], "double") >= 0)
-    device_ok = is_json_string(field["device_type"]) & variant_as(
-        field["device_type"], "string"
-    ).isin(*DEVICE_TYPES)
-    country_len = F.length(variant_as(field["country"], "string"))
-    country_ok = is_json_string(field["country"]) & country_len.between(
-        COUNTRY_MIN_CHARS, COUNTRY_MAX_CHARS
-    )
     return {
         "not_object": parsed.isNotNull() & ~is_obj,
         "missing_field": is_obj & (n_present < len(RAW_EVENT_FIELDS)),
         "extra_field": is_obj & (F.size(obj) > n_present),
-        "bad_event_id": present_and("event_id", non_empty_string("event_id")),
-        "bad_user_id": present_and("user_id", non_empty_string("user_id")),
-        "bad_amount": present_and("amount", amount_ok),
-        "bad_device_type": present_and("device_type", device_ok),
-        "bad_country": present_and("country", country_ok),
-        "bad_timestamp": present_and("timestamp", is_json_string(field["timestamp"])),
+        "bad_event_id": broken("event_id", F.length(value["event_id"]) >= 1),
+        "bad_user_id": broken("user_id", F.length(value["user_id"]) >= 1),
+        "bad_amount": broken("amount", value["amount"] >= 0),
+        "bad_device_type": broken("device_type", value["device_type"].isin(*DEVICE_TYPES)),
+        "bad_country": broken(
+            "country", F.length(value["country"]).between(COUNTRY_MIN_CHARS, COUNTRY_MAX_CHARS)
+        ),
+        "bad_timestamp": broken("timestamp", value["timestamp"].isNotNull()),
     }
 
 
-def raw_event_fields(obj: Column) -> dict[str, Column]:
-    """The six typed fields of a raw event's member map (amount as double)."""
-    out = {}
-    for name in RAW_EVENT_FIELDS:
-        out[name] = variant_as(obj[name], "double" if name == "amount" else "string")
-    return out
-
-
 def parse_object_fields(text: Column, fields: tuple[str, ...]) -> Column:
     """Parse ``text`` as one JSON object into a struct of variant fields.
 

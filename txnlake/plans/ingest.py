@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txnlake.functions import json_rules as J
 from txnlake.functions import scoring as S
 from txnlake.functions.timeparse import micros, parse_iso_utc
+from txnlake.operators.partitioning import spread
 from txnlake.operators.projection import fence
 from txnlake.operators.velocity import DEFAULT_BUCKET_US, trailing_count
 from txnlake.session import read_table
@@ -22,7 +23,8 @@ WINDOW_US = S.WINDOW_MINUTES * 60 * 1_000_000
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_events").select("seq", "value", "broker_ts")
+    """The raw_events table, spread over the cluster for parsing."""
+    return spread(read_table(spark, tables_dir, "raw_events").select("seq", "value", "broker_ts"))
 
 
 def validate(raw: DataFrame) -> DataFrame:
@@ -34,6 +36,8 @@ def validate(raw: DataFrame) -> DataFrame:
     staged = staged.withColumn("_parsed", J.decode_payload(F.col("value"), F.col("_utf8")))
     staged = staged.withColumn("outcome", J.decode_outcome(F.col("_utf8"), F.col("_parsed")))
     staged = staged.withColumn("_obj", J.as_object(F.col("_parsed")))
+    for stage in J.raw_event_parts(F.col("_obj")):
+        staged = staged.withColumns(stage)
     checks = J.raw_event_checks(F.col("_parsed"), F.col("_obj"))
     staged = staged.withColumns({f"rule_{name}": expr for name, expr in checks.items()})
     broken = F.array_compact(
@@ -50,8 +54,7 @@ def validate(raw: DataFrame) -> DataFrame:
     )
     staged = staged.withColumn("reasons", broken).withColumn("status", status)
     valid = F.col("status") == "valid"
-    fields = J.raw_event_fields(F.col("_obj"))
-    staged = staged.withColumns({name: F.when(valid, expr) for name, expr in fields.items()})
+    staged = staged.withColumns({n: F.when(valid, F.col(f"_v_{n}")) for n in J.RAW_EVENT_FIELDS})
     rules = [f"rule_{name}" for name in checks]
     return fence(staged, raw.columns, ["outcome", "status", "reasons", *J.RAW_EVENT_FIELDS, *rules])
 

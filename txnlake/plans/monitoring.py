@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from txnlake.operators import lag as L
 from txnlake.operators.histograms import cumulative_histogram
+from txnlake.operators.partitioning import spread
 from txnlake.session import read_table
 from txnlake.sources import bronze as B
 
@@ -169,11 +170,11 @@ def lag_breach_episodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fraud_score_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fraud_score_histogram(read_table(spark, tables_dir, "bronze_files"))
+    return fraud_score_histogram(spread(read_table(spark, tables_dir, "bronze_files")))
 
 
 def velocity_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return velocity_histogram(read_table(spark, tables_dir, "bronze_files"))
+    return velocity_histogram(spread(read_table(spark, tables_dir, "bronze_files")))
 
 
 # Reference SQL (DuckDB) over the consumer_log and offset_samples tables.

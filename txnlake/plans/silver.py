@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions import scoring as S
 from txnlake.functions.timeparse import date_parts, parse_iso_utc, utc_date
+from txnlake.operators.partitioning import spread
 from txnlake.plans import ingest as I
 from txnlake.session import new_run_dir, read_table
 from txnlake.sources import bronze as B
@@ -229,7 +230,7 @@ def read_bronze_partitioned(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bronze_files")
+    return spread(read_table(spark, tables_dir, "bronze_files"))
 
 
 def scan_bronze_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
