@@ -23,7 +23,7 @@ def normalize_score_requests(requests: DataFrame) -> DataFrame:
     Rejected rows keep only the request id.
     """
     parsed = J.parse_object_fields(F.col("body"), REQUEST_FIELDS)
-    staged = requests.dropDuplicates(["request_id"]).withColumn("_p", parsed)
+    staged = requests.select("request_id", "body").distinct().withColumn("_p", parsed)
     ok = F.col("_p.ok")
     v = F.col("_p.v")
 

@@ -26,6 +26,12 @@ DEFAULT_WINDOW_US = 10 * 60 * 1_000_000
 DEFAULT_BUCKET_US = 60 * 60 * 1_000_000
 
 
+def floor_div(t: Column, size: int) -> Column:
+    """Floor of ``t / size`` for long microseconds: subtracting ``pmod`` leaves
+    an exact multiple of ``size``, so the division is exact."""
+    return ((t - F.pmod(t, F.lit(size))) / F.lit(size)).cast("long")
+
+
 def trailing_count(
     df: DataFrame,
     key: str,
@@ -44,7 +50,7 @@ def trailing_count(
     if bucket_us < window_us:
         raise ValueError("bucket_us must be at least window_us")
     t = F.col(time_us)
-    bucket = F.floor(t / F.lit(bucket_us))
+    bucket = floor_div(t, bucket_us)
     next_start = (bucket + F.lit(1)) * F.lit(bucket_us)
     buckets: Column = F.when(
         t >= next_start - F.lit(window_us), F.array(bucket, bucket + F.lit(1))

@@ -26,16 +26,20 @@ RATE_WINDOW_SECONDS = 300
 RATE_SLIDE_SECONDS = 30
 
 
-def distinct_log(log: DataFrame) -> DataFrame:
-    """Consumer log lines shipped twice (same log id) count once."""
-    return log.dropDuplicates(["log_id"])
+def distinct_log(log: DataFrame, *columns: str) -> DataFrame:
+    """Consumer log lines shipped twice (same log id) count once.
+
+    Copies are identical lines, so a distinct over the log id and the
+    ``columns`` needed is exact; it runs as a hash aggregation with map-side
+    combining rather than a sort."""
+    return log.select("log_id", *columns).distinct()
 
 
 def outcome_counts(log: DataFrame) -> DataFrame:
     """Counters: processed successes, failures by error type, upload errors by
     type and dead-letter writes. Each line adds to every counter it matches;
     one scan and one aggregation."""
-    lines = distinct_log(log)
+    lines = distinct_log(log, "status", "error_type", "upload_error", "upload_prefix")
 
     def label(metric: str, value):
         return F.struct(F.lit(metric).alias("metric"), value.cast("string").alias("label"))
@@ -56,7 +60,7 @@ def outcome_counts(log: DataFrame) -> DataFrame:
 
 
 def latency_histogram(log: DataFrame) -> DataFrame:
-    lines = distinct_log(log)
+    lines = distinct_log(log, "processing_seconds", "upload_seconds")
     processing = cumulative_histogram(
         lines.select("processing_seconds").filter(F.col("processing_seconds").isNotNull()),
         "processing_seconds",
@@ -75,7 +79,7 @@ def latency_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     error of at most 1/accuracy of the partition's values; fixed memory."""
     q = F.percentile_approx("processing_seconds", [0.5, 0.95, 0.99], accuracy)
     return (
-        distinct_log(log)
+        distinct_log(log, "kafka_partition", "processing_seconds")
         .filter(F.col("processing_seconds").isNotNull())
         .groupBy("kafka_partition")
         .agg(q.alias("_q"))
@@ -96,7 +100,7 @@ def processing_rate(
     per_window = window_seconds // slide_seconds
     slide_us = slide_seconds * 1_000_000
     slots = (
-        distinct_log(log)
+        distinct_log(log, "logged_at", "status")
         .filter(F.col("status") == "success")
         .groupBy(F.floor(F.unix_micros("logged_at") / F.lit(slide_us)).alias("slot"))
         .agg(F.count(F.lit(1)).alias("n"))

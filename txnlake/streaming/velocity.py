@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from txnlake.functions.timeparse import micros
-from txnlake.operators.velocity import DEFAULT_BUCKET_US, DEFAULT_WINDOW_US
+from txnlake.operators.velocity import DEFAULT_BUCKET_US, DEFAULT_WINDOW_US, floor_div
 
 # Ship this module's functions to Python workers by value, so executors need
 # no installed copy of the package.
@@ -103,7 +103,7 @@ def velocity_stream(
     out_cols = [f.split()[0] for f in output_schema.split(",")]
     valid = F.col("status") == "valid"
     us = micros(F.col("event_time"))
-    bucket = F.floor(us / F.lit(bucket_us))
+    bucket = floor_div(us, bucket_us)
     near_next = us >= (bucket + 1) * F.lit(bucket_us) - F.lit(window_us)
     routes = F.when(
         valid & near_next,
