@@ -99,3 +99,40 @@ def test_velocity_spreads_a_hot_user_over_buckets(spark):
     # events one minute apart: ten in any trailing ten minutes once warmed up
     assert got[1] == 1 and got[5] == 5
     assert all(v == 10 for s, v in got.items() if s >= 10)
+
+
+def test_added_reports_agree_with_row_level_results(spark, sf001, raw_rows):
+    from collections import Counter, defaultdict
+
+    enriched = I.enrich_events_job(spark, sf001).collect()
+    want_hours = Counter(
+        (r.event_time.replace(minute=0, second=0, microsecond=0), r.country) for r in enriched if r.fraud_score >= 0.8
+    )
+    got_hours = {(r.window_start, r.country): r.alerts for r in I.hourly_alert_counts_job(spark, sf001).collect()}
+    assert got_hours == dict(want_hours)
+
+    by_id = defaultdict(list)
+    for r in enriched:
+        by_id[r.event_id].append((r.seq, r.fraud_score))
+    want_drift = {k: (len(v), min(v)[1], max(s for _, s in v)) for k, v in by_id.items() if len(v) >= 2}
+    got_drift = {r.event_id: (r.copies, r.first_score, r.max_score) for r in I.redelivery_score_drift_job(spark, sf001).collect()}
+    assert got_drift == want_drift
+
+    statuses = Counter(validate(value)[0] for _, value, _ in raw_rows)
+    got = I.daily_rejection_rate_job(spark, sf001).collect()
+    assert sum(r.records for r in got) == len(raw_rows)
+    assert sum(r.schema_validation for r in got) == statuses["schema_validation"]
+    assert sum(r.json_decode for r in got) == statuses["json_decode"]
+
+
+def test_approx_active_users_within_bounds(spark, sf001):
+    from collections import defaultdict
+
+    exact = defaultdict(set)
+    for r in I.valid_events(I.raw_events(spark, sf001)).select("broker_ts", "country", "user_id").collect():
+        exact[(r.broker_ts.date(), r.country)].add(r.user_id)
+    got = {(r.arrival_date, r.country): r.users for r in I.approx_active_users_job(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    for k, users in exact.items():
+        n = len(users)
+        assert abs(got[k] - n) <= (1 if n < 20 else 0.05 * n)

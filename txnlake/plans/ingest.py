@@ -16,7 +16,7 @@ from txnlake.functions import scoring as S
 from txnlake.functions.timeparse import micros, parse_iso_utc
 from txnlake.operators.partitioning import spread
 from txnlake.operators.projection import fence
-from txnlake.operators.velocity import DEFAULT_BUCKET_US, trailing_count
+from txnlake.operators.velocity import DEFAULT_BUCKET_US, floor_div, trailing_count
 from txnlake.session import read_table
 
 WINDOW_US = S.WINDOW_MINUTES * 60 * 1_000_000
@@ -349,3 +349,63 @@ user_velocity_profile_job = _on_raw(user_velocity_profile)
 late_arrivals_job = _on_raw(late_arrivals)
 approx_active_users_job = _on_raw(approx_active_users)
 events_by_dimension_job = _on_raw(events_by_dimension)
+
+
+def hourly_alert_counts(raw: DataFrame, threshold: float = S.ALERT_THRESHOLD) -> DataFrame:
+    """Fraud alerts per country and event-time hour over every valid record:
+    the batch view of the hourly alert stream, complete regardless of lateness."""
+    hour_us = 3_600_000_000
+    alerts = enrich(raw).filter(F.col("fraud_score") >= F.lit(threshold))
+    start = F.timestamp_micros(floor_div(micros(F.col("event_time")), hour_us) * F.lit(hour_us))
+    return (
+        alerts.groupBy(start.alias("window_start"), "country")
+        .agg(F.count(F.lit(1)).alias("alerts"))
+        .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+        .select("window_start", "window_end", "country", "alerts")
+    )
+
+
+def redelivery_score_drift(raw: DataFrame) -> DataFrame:
+    """For every event delivered more than once: the score of its first copy
+    and the highest score of any copy. Rescoring a redelivery counts the
+    earlier copy in its velocity, so later copies can cross the alert line."""
+    scored = enrich(raw)
+    return (
+        scored.groupBy("event_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min_by("fraud_score", "seq").alias("first_score"),
+            F.max("fraud_score").alias("max_score"),
+        )
+        .filter(F.col("copies") >= 2)
+        .withColumn(
+            "alert_added",
+            (F.col("first_score") < F.lit(S.ALERT_THRESHOLD)) & (F.col("max_score") >= F.lit(S.ALERT_THRESHOLD)),
+        )
+    )
+
+
+def daily_rejection_rate(raw: DataFrame) -> DataFrame:
+    """Per arrival day: records, rejects by class and the reject rate, to watch
+    producer quality over time."""
+    from txnlake.functions.timeparse import utc_date
+
+    v = validate(raw)
+    return (
+        v.groupBy(utc_date(F.col("broker_ts")).alias("arrival_date"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("status") == "unknown").alias("unknown"),
+            F.count_if(F.col("status") == "json_decode").alias("json_decode"),
+            F.count_if(F.col("status") == "schema_validation").alias("schema_validation"),
+        )
+        .withColumn(
+            "reject_rate",
+            (F.col("unknown") + F.col("json_decode") + F.col("schema_validation")) / F.col("records"),
+        )
+    )
+
+
+hourly_alert_counts_job = _on_raw(hourly_alert_counts)
+redelivery_score_drift_job = _on_raw(redelivery_score_drift)
+daily_rejection_rate_job = _on_raw(daily_rejection_rate)

@@ -58,6 +58,18 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame
     return df.sparkSession.read.format(fmt).load(path)
 
 
+SILVER_TYPES = {"amount": "double", "risk_score": "double", "is_high_value": "boolean"}
+
+
+def enforce_types(df: DataFrame, strict: bool = False, types: dict[str, str] = SILVER_TYPES) -> DataFrame:
+    """Cast the typed Silver columns present in ``df``. Lenient casts turn
+    values that do not convert into null; strict casts fail the job on them."""
+    casts = {
+        c: (F.col(c).cast(t) if strict else F.col(c).try_cast(t)) for c, t in types.items() if c in df.columns
+    }
+    return df.withColumns(casts)
+
+
 def with_training_features(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {

@@ -15,6 +15,12 @@ def scan_by_extension(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
 
 
+def scan_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The current contents of a table folder in ``fmt`` (``parquet`` by
+    default, ``delta`` where that connector is installed)."""
+    return spark.read.format(fmt).load(path)
+
+
 def scan_by_extension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the reviewed-transactions training table by its path."""
     return scan_by_extension(spark, table_path(tables_dir, "reviewed_txns"))
