@@ -76,7 +76,7 @@ def latest_model_version_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_model_version(read_table(spark, tables_dir, "model_versions"))
 
 
-# Reference SQL (DuckDB) over the model_versions table.
+# Equivalent SQL (DuckDB) over the model_versions table.
 LATEST_MODEL_VERSION_SQL = """
 SELECT model_name, version, trained_at, features, artifact_path
 FROM (SELECT DISTINCT * FROM model_versions)

@@ -181,7 +181,7 @@ def velocity_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return velocity_histogram(spread(read_table(spark, tables_dir, "bronze_files")))
 
 
-# Reference SQL (DuckDB) over the consumer_log and offset_samples tables.
+# Equivalent SQL (DuckDB) over the consumer_log and offset_samples tables.
 
 OUTCOME_COUNTS_SQL = """
 WITH l AS (SELECT DISTINCT ON (log_id) * FROM consumer_log)

@@ -145,7 +145,7 @@ def bronze_silver_reconciliation(
     )
 
 
-# Reference SQL (DuckDB) over the bronze_files and silver_manifest tables.
+# Equivalent SQL (DuckDB) over the bronze_files and silver_manifest tables.
 
 UNPROCESSED_FILES_SQL = """
 SELECT path, last_modified FROM bronze_files
