@@ -7,8 +7,8 @@ Decoding follows strict JSON: a payload decodes only when its bytes are UTF-8
 and its text is exactly one JSON value with optional JSON white space around
 it. ``try_parse_json`` already rejects NaN, Infinity and repeated object keys
 but accepts trailing text after a complete value. Parsing the text wrapped as
-``[text]`` and as ``{"v":text}`` as well rejects every tail: no tail can close
-both an array and an object.
+``[text]`` and as ``{"v":text}`` rejects every tail: no tail can close both an
+array and an object.
 """
 
 from __future__ import annotations
@@ -63,11 +63,14 @@ def variant_as(v: Column, type_name: str) -> Column:
 
 
 def strict_parse(text: Column) -> Column:
-    """Variant of ``text`` when it is exactly one JSON value, else null."""
-    whole = F.call_function("try_parse_json", text)
+    """Variant of ``text`` when it is exactly one JSON value, else null.
+
+    Two parses suffice: when both ``[text]`` and ``{"v":text}`` parse, no tail
+    follows the value, and the value is read back out of the second parse."""
     as_item = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]")))
     as_member = F.call_function("try_parse_json", F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(whole.isNotNull() & as_item.isNotNull() & as_member.isNotNull(), whole)
+    value = F.call_function("try_variant_get", as_member, F.lit("$.v"), F.lit("variant"))
+    return F.when(as_member.isNotNull() & as_item.isNotNull(), value)
 
 
 def is_utf8(value: Column) -> Column:
