@@ -246,7 +246,11 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_bronze_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.scan_bronze_json(_objects(spark, tables_dir))
+    """Typed rows of readable enriched files; unreadable ones are written to a
+    quarantine folder of the run instead of being retried."""
+    objects = _objects(spark, tables_dir)
+    B.unreadable_enriched(objects).write.mode("overwrite").parquet(f"{new_run_dir(spark, 'bronze_scan')}/quarantine")
+    return B.scan_bronze_json(objects)
 
 
 def validate_enriched_v2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
