@@ -100,3 +100,14 @@ def test_lag_monitor_matches_batch_alert(spark, sf001, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
     want = sorted(tuple(r) for r in L.sustained_lag_alert(samples).collect())
     assert got == want
+
+
+def test_replayed_batch_leaves_no_duplicates(spark, scratch):
+    rows = _raw_rows()
+    raw = spark.createDataFrame(rows, "seq long, msg_key string, value binary, broker_ts timestamp").drop("msg_key")
+    batch = I.with_event_time(I.validate(raw)).withColumn("velocity", F.lit(1).cast("long"))
+    batch = batch.select(*[c.split()[0] for c in SI.STREAM_SCHEMA.split(", ")])
+    SI.write_ingest_batch(batch, 7, f"{scratch}/out")
+    SI.write_ingest_batch(batch, 7, f"{scratch}/out")
+    got = SI.read_ingest_outcome(spark, f"{scratch}/out")
+    assert got.count() == len(rows) and got.select("seq").distinct().count() == len(rows)
