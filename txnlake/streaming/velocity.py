@@ -58,29 +58,50 @@ def _trailing_counts(state_times: np.ndarray, times: np.ndarray, window_us: int)
     return in_state + seen
 
 
-def _velocity_fn(output_columns: list[str], window_us: int, bucket_us: int, evict: bool):
+HELPER_SCHEMA = "_us bigint, _k_user string, _k_bucket bigint, _own boolean"
+# Pass-through columns cross into Python packed as one JSON string; timestamps
+# keep their microseconds.
+_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+HELPER_COLUMNS = ("_us", "_k_user", "_k_bucket", "_own")
+
+
+def _velocity_fn(window_us: int, bucket_us: int, evict: bool):
+    """The per-key state function. Most keys see one or two rows per
+    micro-batch, so it works on NumPy arrays and returns the input frame with
+    ``velocity`` added (helper columns are dropped afterwards in the JVM)."""
+
     def fn(key, pdfs, state):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
+        frames = list(pdfs)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         bucket = key[1]
         if bucket is None or bucket < 0:
-            out = pdf[pdf["_own"]].copy()
-            out["velocity"] = pd.Series([None] * len(out), dtype="Int64")
-            yield out[output_columns]
+            pdf["velocity"] = pd.array([None] * len(pdf), dtype="Int64")
+            yield pdf
             return
-        pdf = pdf.sort_values("seq", kind="stable")
+        seqs = pdf["seq"].to_numpy()
+        order = np.argsort(seqs, kind="stable") if len(seqs) > 1 and np.any(seqs[1:] < seqs[:-1]) else None
         times = pdf["_us"].to_numpy(dtype=np.int64)
+        own = pdf["_own"].to_numpy(dtype=bool)
+        if order is not None:
+            times, own = times[order], own[order]
         held = np.asarray(state.get[0], dtype=np.int64) if state.exists else np.empty(0, np.int64)
         counts = _trailing_counts(held, times, window_us)
-        state.update((np.sort(np.concatenate([held, times])).tolist(),))
+        merged = np.concatenate([held, times])
+        merged.sort(kind="mergesort")
+        state.update((merged.tolist(),))
         if evict:
             state.setTimeoutTimestamp(int((bucket + 2) * bucket_us // 1000))
-        own = pdf["_own"].to_numpy(dtype=bool)
-        out = pdf[own].copy()
+        if order is None and own.all():
+            pdf["velocity"] = counts
+            yield pdf
+            return
+        picked = own.nonzero()[0] if order is None else order[own]
+        out = pdf.take(picked)
         out["velocity"] = counts[own]
-        yield out[output_columns]
+        yield out
 
     return fn
 
@@ -119,12 +140,15 @@ def velocity_stream(
     staged = validated
     if watermark:
         staged = staged.withWatermark("event_time", watermark)
+    fields = [f.strip() for f in output_schema.split(",") if f.split()[0] not in ("velocity", "seq")]
+    packed_schema = ", ".join(fields)
+    packed = F.to_json(F.struct(*[F.col(f.split()[0]) for f in fields]), {"timestampFormat": _TS_FORMAT})
     keyed = (
         staged.withColumn("_us", us)
         .withColumn("_r", F.explode(routes))
         .select(
             "seq",
-            *[F.when(F.col("_r.own"), F.col(c)).alias(c) for c in out_cols if c not in ("velocity", "seq")],
+            F.when(F.col("_r.own"), packed).alias("_row"),
             "_us",
             F.when(valid, F.col("user_id")).alias("_k_user"),
             F.col("_r.b").alias("_k_bucket"),
@@ -132,10 +156,14 @@ def velocity_stream(
         )
     )
     timeout = GroupStateTimeout.EventTimeTimeout if watermark else GroupStateTimeout.NoTimeout
-    return keyed.groupBy("_k_user", "_k_bucket").applyInPandasWithState(
-        _velocity_fn(out_cols, window_us, bucket_us, bool(watermark)),
-        output_schema,
+    scored = keyed.groupBy("_k_user", "_k_bucket").applyInPandasWithState(
+        _velocity_fn(window_us, bucket_us, bool(watermark)),
+        f"seq bigint, _row string, {HELPER_SCHEMA}, velocity bigint",
         STATE_SCHEMA,
         "append",
         timeout,
     )
+    row = F.from_json("_row", packed_schema, {"timestampFormat": _TS_FORMAT})
+    return scored.select("seq", row.alias("_r"), "velocity").select(
+        *[F.col(c) if c in ("seq", "velocity") else F.col(f"_r.{c}").alias(c) for c in out_cols]
+    )
