@@ -38,7 +38,7 @@ from txnlake.operators.velocity import DEFAULT_BUCKET_US, DEFAULT_WINDOW_US, flo
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATE_SCHEMA = "times array<bigint>"
-INVALID_SPREAD = 1024
+INVALID_SPREAD = 64
 
 
 def _trailing_counts(state_times: np.ndarray, times: np.ndarray, window_us: int) -> np.ndarray:
