@@ -20,10 +20,14 @@ def raw_rows(sf001):
     return _raw_rows(sf001)
 
 
-def test_decode_matches_python_json(spark, sf001, raw_rows):
-    got = {r.seq: r.outcome for r in I.decode_records_job(spark, sf001).collect()}
-    want = {seq: decode(value)[0] for seq, value, _ in raw_rows}
-    assert got == want
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_decode_and_validation_match_python_json(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    rows = _raw_rows(tables)
+    got = {r.seq: r.outcome for r in I.decode_records_job(spark, tables).collect()}
+    assert got == {seq: decode(value)[0] for seq, value, _ in rows}
+    status = {r.seq: r.status for r in I.validate_raw_events_job(spark, tables).collect()}
+    assert status == {seq: validate(value)[0] for seq, value, _ in rows}
 
 
 def test_validation_matches_contract(spark, sf001, raw_rows):
