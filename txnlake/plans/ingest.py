@@ -17,7 +17,7 @@ from txnlake.functions.timeparse import micros, parse_iso_utc
 from txnlake.operators.partitioning import spread
 from txnlake.operators.projection import fence
 from txnlake.operators.velocity import DEFAULT_BUCKET_US, floor_div, trailing_count
-from txnlake.session import read_table
+from txnlake.session import new_run_dir, read_table
 
 WINDOW_US = S.WINDOW_MINUTES * 60 * 1_000_000
 
@@ -333,7 +333,20 @@ def _on_raw(fn):
 
 decode_records_job = _on_raw(decode_records)
 validate_raw_events_job = _on_raw(validate_raw_events)
-dead_letters_job = _on_raw(dead_letters)
+
+
+def write_dead_letters(raw: DataFrame, path: str) -> DataFrame:
+    """Write every rejected record (payload bytes and reasons) as Parquet at
+    ``path``, replacing what was there, and return the set as written."""
+    dead_letters(raw).write.mode("overwrite").parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
+def dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the dead-letter set of the raw_events table under a fresh run folder."""
+    return write_dead_letters(raw_events(spark, tables_dir), f"{new_run_dir(spark, 'dead_letters')}/dlq")
+
+
 dead_letter_reasons_job = _on_raw(dead_letter_reasons)
 velocity_10min_job = _on_raw(velocity_10min)
 enrich_events_job = _on_raw(enrich_events)
