@@ -1,8 +1,11 @@
 """The hourly batch: Silver with features, quality gate, Gold or skip, then
 training and saving the model, in one Spark session.
 
-A failed gate stops the run before Gold and training; empty Silver skips Gold
-but not training. The result is one row per step with its outcome.
+New Bronze files are landed incrementally (append under the run date, then
+the checkpoint), so an hourly run touches only what arrived since the last
+one. The gate, Gold and training read the whole Silver table. A failed gate
+stops the run before Gold and training; empty Silver skips Gold. The result
+is one row per step with its outcome.
 """
 
 from __future__ import annotations
@@ -12,52 +15,73 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.ml.train import train_high_value_model
 from txnlake.plans import gold as G
 from txnlake.plans import silver as Sv
-from txnlake.ml.train import train_high_value_model
 from txnlake.session import new_run_dir, read_table
 
 REPORT_SCHEMA = "step string, status string, rows bigint, detail string"
 
 
 def hourly_batch_run(
-    spark: SparkSession, objects: DataFrame, silver_history: DataFrame, out_dir: str, run_date: dt.date
+    spark: SparkSession,
+    objects: DataFrame,
+    silver_path: str,
+    manifest_path: str,
+    gold_path: str,
+    model_root: str,
+    run_date: dt.date,
+    seed_manifest: DataFrame | None = None,
+    seed_silver: DataFrame | None = None,
 ) -> DataFrame:
-    """Land Bronze events missing from Silver, write Silver with features,
-    gate it, refresh Gold and train; returns the step report."""
+    """Run the batch steps and return the step report.
+
+    ``seed_manifest`` and ``seed_silver`` hold state of earlier runs kept
+    outside the two folders (for example a Silver table landed by another
+    job); they are read, never written.
+    """
     steps = []
-    fresh = Sv.incremental_batch(objects, silver_history).withColumn("run_date", F.lit(run_date))
-    history = Sv.with_training_features(silver_history)
-    silver = history.unionByName(fresh.select(*history.columns))
-    silver.write.mode("overwrite").partitionBy("run_date").parquet(f"{out_dir}/silver")
-    silver = spark.read.parquet(f"{out_dir}/silver")
-    added = spark.read.parquet(f"{out_dir}/silver").filter(F.col("run_date") == F.lit(run_date)).count()
-    steps.append(("silver", "written", added, "rows landed for the run date"))
+    landed = Sv.silver_incremental(
+        spark, objects, manifest_path, silver_path, run_date, seed_manifest, seed_silver
+    )
+    steps.append(("silver", "appended", landed.count(), f"rows landed for {run_date}"))
+
+    silver = Sv.read_optional_parquet(spark, silver_path, Sv.SILVER_SCHEMA)
+    if seed_silver is not None:
+        history = Sv.with_training_features(seed_silver)
+        silver = silver.unionByName(history.select(*silver.columns))
 
     report = G.quality_gate(silver)
     try:
         checks = G.enforce_quality_gate(report)
         steps.append(("quality_gate", "passed", 0, ", ".join(c["check"] for c in checks)))
     except G.QualityGateError as err:
-        failed = sum(r.violations for r in report.collect())
+        failed = report.agg(F.sum("violations")).first()[0]
         steps.append(("quality_gate", "failed", failed, str(err)))
         steps.append(("gold", "not_run", 0, "stopped by the quality gate"))
         steps.append(("train", "not_run", 0, "stopped by the quality gate"))
         return spark.createDataFrame(steps, REPORT_SCHEMA)
 
-    written = G.gold_refresh(spark, silver, f"{out_dir}/gold", run_date)
+    written = G.gold_refresh(spark, silver, gold_path, run_date)
     n = written.count()
-    steps.append(("gold", "written" if n else "skipped", n, "empty Silver" if not n else "snapshot replaced"))
-    _, meta, _ = train_high_value_model(spark, silver, f"{out_dir}/models")
+    steps.append(("gold", "written" if n else "skipped", n, "snapshot replaced" if n else "empty Silver"))
+    _, meta, _ = train_high_value_model(spark, silver, model_root)
     steps.append(("train", "saved", silver.count(), f"{meta.model_name} {meta.version}"))
     return spark.createDataFrame(steps, REPORT_SCHEMA)
 
 
 def hourly_batch_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One hourly run over the tables folder, with the given Silver table and
+    checkpoint as the state of earlier runs."""
+    run = new_run_dir(spark, "hourly_batch")
     return hourly_batch_run(
         spark,
         read_table(spark, tables_dir, "bronze_files"),
-        read_table(spark, tables_dir, "silver_events"),
-        new_run_dir(spark, "hourly_batch"),
-        dt.datetime.now(dt.timezone.utc).date(),
+        silver_path=f"{run}/silver",
+        manifest_path=f"{run}/manifest",
+        gold_path=f"{run}/gold",
+        model_root=f"{run}/models",
+        run_date=dt.datetime.now(dt.timezone.utc).date(),
+        seed_manifest=read_table(spark, tables_dir, "silver_manifest"),
+        seed_silver=read_table(spark, tables_dir, "silver_events"),
     )
