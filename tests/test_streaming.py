@@ -111,3 +111,21 @@ def test_replayed_batch_leaves_no_duplicates(spark, scratch):
     SI.write_ingest_batch(batch, 7, f"{scratch}/out")
     got = SI.read_ingest_outcome(spark, f"{scratch}/out")
     assert got.count() == len(rows) and got.select("seq").distinct().count() == len(rows)
+
+
+def test_velocity_stream_with_watermark_evicts_and_stays_exact_in_order(spark, scratch):
+    from txnlake.streaming.velocity import velocity_stream
+
+    rows = [r for r in _raw_rows() if r[3] < BASE + timedelta(hours=3)]
+    _stage(spark, rows, f"{scratch}/src", 3)
+    stream = raw_file_stream(spark, f"{scratch}/src/*", 1)
+    scored = velocity_stream(I.with_event_time(I.validate(stream)), SI.STREAM_SCHEMA, watermark="1 hour")
+    query = (
+        scored.filter("status = 'valid'").select("seq", "velocity")
+        .writeStream.format("parquet").option("path", f"{scratch}/out")
+        .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    got = {r.seq: r.velocity for r in spark.read.parquet(f"{scratch}/out").collect()}
+    raw = spark.createDataFrame(rows, "seq long, msg_key string, value binary, broker_ts timestamp")
+    assert got == {r.seq: r.velocity for r in I.velocity_10min(raw).collect()}

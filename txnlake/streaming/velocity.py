@@ -153,12 +153,14 @@ def velocity_stream(
             F.when(valid, F.col("user_id")).alias("_k_user"),
             F.col("_r.b").alias("_k_bucket"),
             F.col("_r.own").alias("_own"),
+            *([F.col("event_time").alias("_wm")] if watermark else []),
         )
     )
     timeout = GroupStateTimeout.EventTimeTimeout if watermark else GroupStateTimeout.NoTimeout
+    helpers = HELPER_SCHEMA + (", _wm timestamp" if watermark else "")
     scored = keyed.groupBy("_k_user", "_k_bucket").applyInPandasWithState(
         _velocity_fn(window_us, bucket_us, bool(watermark)),
-        f"seq bigint, _row string, {HELPER_SCHEMA}, velocity bigint",
+        f"seq bigint, _row string, {helpers}, velocity bigint",
         STATE_SCHEMA,
         "append",
         timeout,
