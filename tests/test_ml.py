@@ -130,3 +130,22 @@ def test_latest_model_version_uses_training_time(spark, sf001):
     pdf = pq.read_table(f"{sf001}/model_versions.parquet").to_pandas()
     want = {name: g.sort_values("trained_at").iloc[-1]["version"] for name, g in pdf.groupby("model_name")}
     assert got == want
+
+
+def test_model_roundtrip_scores_identically(spark, sf001, scratch):
+    from txnlake.ml.serve import model_roundtrip
+
+    silver = spark.read.parquet(f"{sf001}/silver_events.parquet")
+    row = model_roundtrip(spark, silver, scratch).first()
+    assert row.identical and row.rows_scored == silver.filter("amount IS NOT NULL").count()
+    assert row.model_name == "fraud_model" and list(row.features) == ["amount", "device_risk_score", "country_risk_flag"]
+
+
+def test_rule_predictions_follow_the_alert_threshold(spark):
+    from txnlake.ml.train import rule_predictions
+
+    # Made-up reviews: high velocity, high amount below the cap, ordinary.
+    reviews = spark.createDataFrame(
+        [(10.0, 6, "fraud"), (5000.0, 1, "fraud"), (20.0, 1, "legit")], "amount double, velocity_10min int, outcome string"
+    )
+    assert [r.prediction for r in rule_predictions(reviews).collect()] == ["fraud", "legit", "legit"]

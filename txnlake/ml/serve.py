@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnlake.functions import scoring as S
 from txnlake.ml import registry as R
 from txnlake.ml.requests import normalize_score_requests, with_profile_features
-from txnlake.ml.train import class_one_probability, train_high_value_model
+from txnlake.ml.train import class_one_probability, high_value_training_rows, train_high_value_model
 from txnlake.session import new_run_dir, read_table
 
 
@@ -36,17 +36,18 @@ def score_requests(
 
 
 def model_roundtrip(spark: SparkSession, silver: DataFrame, registry_root: str) -> DataFrame:
-    """Train, save with metadata, load back and score Silver with both copies.
-    Returns one row: the registration and the largest probability difference."""
+    """Train, save with metadata, load back and score Silver with both copies
+    in one pass. Returns one row: the registration and the largest
+    probability difference."""
     model, meta, _ = train_high_value_model(spark, silver, registry_root)
     loaded = R.load_model(meta.artifact_path)
     back = R.load_metadata(spark, registry_root, meta.model_name, meta.version)
-    from txnlake.ml.train import high_value_training_rows
-
-    rows = high_value_training_rows(silver).withColumn("_row", F.monotonically_increasing_id())
-    a = class_one_probability(model.transform(rows)).select("_row", F.col("p").alias("p_saved"))
-    b = class_one_probability(loaded.transform(rows)).select("_row", F.col("p").alias("p_loaded"))
-    diff = a.join(b, "_row").agg(
+    rows = high_value_training_rows(silver)
+    saved = class_one_probability(model.transform(rows)).select(
+        *rows.columns, F.col("p").alias("p_saved")
+    )
+    both = class_one_probability(loaded.transform(saved)).withColumnRenamed("p", "p_loaded")
+    diff = both.agg(
         F.count(F.lit(1)).alias("rows_scored"),
         F.max(F.abs(F.col("p_saved") - F.col("p_loaded"))).alias("max_abs_diff"),
     )
