@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions import json_rules as J
 from txnlake.functions import scoring as S
-from txnlake.functions.timeparse import micros, parse_iso_utc
+from txnlake.functions.timeparse import micros, parse_iso_utc, utc_date
 from txnlake.operators.partitioning import spread
 from txnlake.operators.projection import fence
 from txnlake.operators.velocity import DEFAULT_BUCKET_US, floor_div, trailing_count
@@ -274,8 +274,6 @@ def late_arrivals(raw: DataFrame, late_after_seconds: int = 600) -> DataFrame:
     """Per arrival day: events with a parsable event time, how many trail
     arrival by more than ``late_after_seconds``, how many are ahead, and the
     largest lateness in seconds."""
-    from txnlake.functions.timeparse import utc_date
-
     v = valid_events(raw).filter(F.col("parsed_time").isNotNull())
     lateness_us = micros(F.col("broker_ts")) - micros(F.col("parsed_time"))
     return (
@@ -293,8 +291,6 @@ def late_arrivals(raw: DataFrame, late_after_seconds: int = 600) -> DataFrame:
 def approx_active_users(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct paying users per arrival day and country, by HyperLogLog++:
     fixed memory per group however many users there are."""
-    from txnlake.functions.timeparse import utc_date
-
     return (
         valid_events(raw)
         .groupBy(utc_date(F.col("broker_ts")).alias("arrival_date"), "country")
@@ -401,8 +397,6 @@ def redelivery_score_drift(raw: DataFrame) -> DataFrame:
 def daily_rejection_rate(raw: DataFrame) -> DataFrame:
     """Per arrival day: records, rejects by class and the reject rate, to watch
     producer quality over time."""
-    from txnlake.functions.timeparse import utc_date
-
     v = validate(raw)
     return (
         v.groupBy(utc_date(F.col("broker_ts")).alias("arrival_date"))

@@ -16,7 +16,7 @@ from txnlake.functions import scoring as S
 from txnlake.functions.timeparse import date_parts, parse_iso_utc, utc_date
 from txnlake.operators.partitioning import spread
 from txnlake.plans import ingest as I
-from txnlake.session import new_run_dir, read_table
+from txnlake.session import new_run_dir, read_table, table_path
 from txnlake.sources import bronze as B
 
 SILVER_FULL_COLUMNS = (
@@ -298,8 +298,6 @@ def encode_keyed_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_silver_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from txnlake.session import table_path
-
     return union_parquet_batches(spark, table_path(tables_dir, "silver_events"))
 
 
