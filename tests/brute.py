@@ -86,3 +86,29 @@ def velocities(events, window_us=600_000_000):
         for i, (us, seq) in enumerate(rows):
             out[seq] = sum(1 for j in range(i + 1) if rows[j][0] > us - window_us)
     return out
+
+
+def broken_rules(value: bytes) -> set:
+    """Every rule a raw record breaks; field rules only for present fields of objects."""
+    outcome, obj = decode(value)
+    if outcome == "unknown":
+        return {"not_utf8"}
+    if outcome == "json_decode":
+        return {"not_json"}
+    if not isinstance(obj, dict):
+        return {"not_object"}
+    rules = set()
+    if any(k not in obj for k in FIELDS):
+        rules.add("missing_field")
+    if any(k not in FIELDS for k in obj):
+        rules.add("extra_field")
+    for key in ("event_id", "user_id"):
+        if key in obj and not (isinstance(obj[key], str) and len(obj[key]) >= 1):
+            rules.add(f"bad_{key}")
+    if "amount" in obj and not (_is_num(obj["amount"]) and obj["amount"] >= 0):
+        rules.add("bad_amount")
+    if "device_type" in obj and obj["device_type"] not in ("mobile", "web", "tablet"):
+        rules.add("bad_device_type")
+    if "country" in obj and not (isinstance(obj["country"], str) and 2 <= len(obj["country"]) <= 3):
+        rules.add("bad_country")
+    return rules

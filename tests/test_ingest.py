@@ -140,3 +140,18 @@ def test_approx_active_users_within_bounds(spark, sf001):
     for k, users in exact.items():
         n = len(users)
         assert abs(got[k] - n) <= (1 if n < 20 else 0.05 * n)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dead_letter_reasons_match_rule_restatement(spark, data_root, folder):
+    from collections import Counter
+
+    from brute import broken_rules
+
+    tables = f"{data_root}/{folder}"
+    want = Counter()
+    for _, value, _ in _raw_rows(tables):
+        want.update(broken_rules(value))
+    got = {r.rule: r.records for r in I.dead_letter_reasons_job(spark, tables).collect()}
+    assert got == {rule: want.get(rule, 0) for rule in got}
+    assert len(got) == 10
