@@ -187,6 +187,22 @@ def encode_keyed_json(silver: DataFrame, key: str = "user_id") -> DataFrame:
     )
 
 
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Send (key, value) messages to a Kafka topic; needs the Kafka connector."""
+    (
+        messages.select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
+def write_messages(messages: DataFrame, path: str) -> None:
+    """Write (key, value) messages as JSON Lines, replacing ``path``."""
+    messages.select("key", "value").write.mode("overwrite").json(path)
+
+
 def union_parquet_batches(spark: SparkSession, prefix: str, recursive: bool = False) -> DataFrame:
     """All Parquet batches under ``prefix`` as one table, columns aligned by
     name; a column missing from a batch is null there.
