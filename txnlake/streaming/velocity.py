@@ -58,17 +58,19 @@ def _trailing_counts(state_times: np.ndarray, times: np.ndarray, window_us: int)
     return in_state + seen
 
 
-HELPER_SCHEMA = "_us bigint, _k_user string, _k_bucket bigint, _own boolean"
 # Pass-through columns cross into Python packed as one JSON string; timestamps
 # keep their microseconds.
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-HELPER_COLUMNS = ("_us", "_k_user", "_k_bucket", "_own")
 
 
 def _velocity_fn(window_us: int, bucket_us: int, evict: bool):
-    """The per-key state function. Most keys see one or two rows per
-    micro-batch, so it works on NumPy arrays and returns the input frame with
-    ``velocity`` added (helper columns are dropped afterwards in the JVM)."""
+    """The per-key state function.
+
+    Each key (``"<bucket>|<user>"``, or a bare spread number for rejected
+    records) sees few rows per micro-batch, and the serializer's cost grows
+    with the number of columns, so rows arrive as four columns: ``_seq``
+    (negative for context copies), the packed pass-through ``_row``, the event
+    time ``_us`` and the key. The frame goes back with ``velocity`` added."""
 
     def fn(key, pdfs, state):
         if state.hasTimedOut:
@@ -76,15 +78,17 @@ def _velocity_fn(window_us: int, bucket_us: int, evict: bool):
             return
         frames = list(pdfs)
         pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        bucket = key[1]
-        if bucket is None or bucket < 0:
+        bucket_text, sep, _ = key[0].partition("|")
+        if not sep:
             pdf["velocity"] = pd.array([None] * len(pdf), dtype="Int64")
             yield pdf
             return
-        seqs = pdf["seq"].to_numpy()
-        order = np.argsort(seqs, kind="stable") if len(seqs) > 1 and np.any(seqs[1:] < seqs[:-1]) else None
+        bucket = int(bucket_text)
+        signed = pdf["_seq"].to_numpy(dtype=np.int64)
+        own = signed >= 0
+        seqs = np.where(own, signed, -signed - 1)
         times = pdf["_us"].to_numpy(dtype=np.int64)
-        own = pdf["_own"].to_numpy(dtype=bool)
+        order = np.argsort(seqs, kind="stable") if len(seqs) > 1 and np.any(seqs[1:] < seqs[:-1]) else None
         if order is not None:
             times, own = times[order], own[order]
         held = np.asarray(state.get[0], dtype=np.int64) if state.exists else np.empty(0, np.int64)
@@ -134,7 +138,7 @@ def velocity_stream(
         ),
     ).when(valid, F.array(F.struct(bucket.alias("b"), F.lit(True).alias("own")))).otherwise(
         F.array(
-            F.struct((-1 - F.pmod(F.col("seq"), F.lit(INVALID_SPREAD))).alias("b"), F.lit(True).alias("own"))
+            F.struct(F.pmod(F.col("seq"), F.lit(INVALID_SPREAD)).alias("b"), F.lit(True).alias("own"))
         )
     )
     staged = validated
@@ -143,29 +147,31 @@ def velocity_stream(
     fields = [f.strip() for f in output_schema.split(",") if f.split()[0] not in ("velocity", "seq")]
     packed_schema = ", ".join(fields)
     packed = F.to_json(F.struct(*[F.col(f.split()[0]) for f in fields]), {"timestampFormat": _TS_FORMAT})
+    own = F.col("_r.own")
+    key = F.when(
+        valid, F.concat(F.col("_r.b").cast("string"), F.lit("|"), F.col("user_id"))
+    ).otherwise(F.col("_r.b").cast("string"))
     keyed = (
         staged.withColumn("_us", us)
         .withColumn("_r", F.explode(routes))
         .select(
-            "seq",
-            F.when(F.col("_r.own"), packed).alias("_row"),
+            F.when(own, F.col("seq")).otherwise(-F.col("seq") - 1).alias("_seq"),
+            F.when(own, packed).alias("_row"),
             "_us",
-            F.when(valid, F.col("user_id")).alias("_k_user"),
-            F.col("_r.b").alias("_k_bucket"),
-            F.col("_r.own").alias("_own"),
+            key.alias("_k"),
             *([F.col("event_time").alias("_wm")] if watermark else []),
         )
     )
     timeout = GroupStateTimeout.EventTimeTimeout if watermark else GroupStateTimeout.NoTimeout
-    helpers = HELPER_SCHEMA + (", _wm timestamp" if watermark else "")
-    scored = keyed.groupBy("_k_user", "_k_bucket").applyInPandasWithState(
+    wm = ", _wm timestamp" if watermark else ""
+    scored = keyed.groupBy("_k").applyInPandasWithState(
         _velocity_fn(window_us, bucket_us, bool(watermark)),
-        f"seq bigint, _row string, {helpers}, velocity bigint",
+        f"_seq bigint, _row string, _us bigint, _k string{wm}, velocity bigint",
         STATE_SCHEMA,
         "append",
         timeout,
     )
     row = F.from_json("_row", packed_schema, {"timestampFormat": _TS_FORMAT})
-    return scored.select("seq", row.alias("_r"), "velocity").select(
+    return scored.select(F.col("_seq").alias("seq"), row.alias("_r"), "velocity").select(
         *[F.col(c) if c in ("seq", "velocity") else F.col(f"_r.{c}").alias(c) for c in out_cols]
     )
