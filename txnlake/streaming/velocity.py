@@ -37,7 +37,9 @@ from txnlake.operators.velocity import DEFAULT_BUCKET_US, DEFAULT_WINDOW_US, flo
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = "times array<bigint>"
+# State per key: the sorted event times seen, as little-endian int64 bytes
+# (cheap to pickle and restore however many times a hot key holds).
+STATE_SCHEMA = "times binary"
 INVALID_SPREAD = 64
 
 
@@ -91,11 +93,11 @@ def _velocity_fn(window_us: int, bucket_us: int, evict: bool):
         order = np.argsort(seqs, kind="stable") if len(seqs) > 1 and np.any(seqs[1:] < seqs[:-1]) else None
         if order is not None:
             times, own = times[order], own[order]
-        held = np.asarray(state.get[0], dtype=np.int64) if state.exists else np.empty(0, np.int64)
+        held = np.frombuffer(state.get[0], dtype="<i8") if state.exists else np.empty(0, np.int64)
         counts = _trailing_counts(held, times, window_us)
         merged = np.concatenate([held, times])
         merged.sort(kind="mergesort")
-        state.update((merged.tolist(),))
+        state.update((merged.astype("<i8").tobytes(),))
         if evict:
             state.setTimeoutTimestamp(int((bucket + 2) * bucket_us // 1000))
         if order is None and own.all():
