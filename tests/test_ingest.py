@@ -2,7 +2,6 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from brute import decode, event_time_us, validate, velocities
 from txnlake.plans import ingest as I

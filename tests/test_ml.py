@@ -1,7 +1,6 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from txnlake.ml import encoding as E
 from txnlake.ml import registry as R

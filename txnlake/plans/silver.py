@@ -28,7 +28,6 @@ SILVER_REQUIRED = (
     "event_id", "user_id", "amount", "device_type", "country", "timestamp",
     "risk_score", "is_high_value",
 )
-SILVER_COLUMNS = (*SILVER_REQUIRED, "run_date")
 
 
 class MissingColumnsError(ValueError):

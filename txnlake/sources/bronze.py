@@ -27,7 +27,6 @@ _FIELD_TYPES = {
     "amount": "double", "fraud_score": "double", "risk_score": "double",
     "velocity": "bigint", "is_high_value": "boolean",
 }
-SCAN_COLUMNS = ("path", *ENRICHED_FIELDS, "year", "month", "day")
 
 
 def read_objects(spark: SparkSession, prefix: str, glob: str = "*") -> DataFrame:

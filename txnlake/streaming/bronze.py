@@ -64,3 +64,15 @@ def start_bronze_incremental(
     writer = files.writeStream.foreachBatch(_process_batch(out_dir, prefix)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The readable rows and the quarantined files written so far."""
+
+    def read(name: str, schema: str) -> DataFrame:
+        try:
+            return spark.read.schema(schema).parquet(f"{out_dir}/{name}")
+        except Exception:
+            return spark.createDataFrame([], schema)
+
+    return read("readable", READABLE_SCHEMA), read("quarantine", QUARANTINE_SCHEMA)
