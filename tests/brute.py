@@ -1,4 +1,4 @@
-"""Plain-Python restatements of the contracts, used as independent checks."""
+"""Plain-Python restatements of the event rules, used as independent checks."""
 
 import json
 import re

@@ -29,7 +29,7 @@ def test_decode_and_validation_match_python_json(spark, data_root, folder):
     assert status == {seq: validate(value)[0] for seq, value, _ in rows}
 
 
-def test_validation_matches_contract(spark, sf001, raw_rows):
+def test_validation_matches_schema_rules(spark, sf001, raw_rows):
     got = {r.seq: r for r in I.validate_raw_events_job(spark, sf001).collect()}
     assert len(got) == len(raw_rows)
     for seq, value, _ in raw_rows:

@@ -1,4 +1,4 @@
-"""JSON decoding and contract checks as Spark column expressions.
+"""JSON decoding and event schema checks as Spark column expressions.
 
 Everything here runs inside the JVM (variant parsing, ``from_json``), so the
 checks stay in whole-stage code generation and never call Python per row.
@@ -16,13 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The closed raw payment event contract: its six keys and the accepted devices.
+# The closed raw payment event schema: its six keys and the accepted devices.
 RAW_EVENT_FIELDS = ("event_id", "user_id", "amount", "device_type", "country", "timestamp")
 DEVICE_TYPES = ("mobile", "web", "tablet")
 COUNTRY_MIN_CHARS = 2
 COUNTRY_MAX_CHARS = 3
 
-# Rejection rules of the raw contract, in the order they are checked.
+# Rejection rules of the raw event schema, in the order they are checked.
 RAW_RULES = (
     "not_utf8",
     "not_json",
@@ -116,7 +116,7 @@ def raw_event_parts(obj: Column) -> list[dict[str, Column]]:
 
 
 def raw_event_checks(parsed: Column, obj: Column) -> dict[str, Column]:
-    """Boolean column per raw contract rule (true = rule broken), over the
+    """Boolean column per raw schema rule (true = rule broken), over the
     columns of :func:`raw_event_parts`. Field rules apply only to objects and
     only to present fields."""
     is_obj = obj.isNotNull()

@@ -30,7 +30,7 @@ def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate(raw: DataFrame) -> DataFrame:
     """Every raw record with ``status`` (valid, unknown, json_decode or
     schema_validation), ``reasons`` (one code per broken rule), a boolean
-    ``rule_<name>`` per contract rule, and the six fields, which are set only
+    ``rule_<name>`` per schema rule, and the six fields, which are set only
     on valid rows."""
     staged = raw.withColumn("_utf8", J.is_utf8(F.col("value")))
     staged = staged.withColumn("_parsed", J.decode_payload(F.col("value"), F.col("_utf8")))

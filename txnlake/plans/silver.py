@@ -23,7 +23,7 @@ SILVER_FULL_COLUMNS = (
     "event_id", "user_id", "amount", "device_type", "country", "timestamp",
     "fraud_score", "velocity", "risk_score", "risk_label", "is_high_value",
 )
-# Columns the incremental Silver contract requires from new Bronze records.
+# Columns incremental Silver requires from new Bronze records.
 SILVER_REQUIRED = (
     "event_id", "user_id", "amount", "device_type", "country", "timestamp",
     "risk_score", "is_high_value",

@@ -97,7 +97,7 @@ def unreadable_enriched(objects: DataFrame, prefix: str = ENRICHED_PREFIX) -> Da
 
 
 def validate_enriched_v2(objects: DataFrame, prefix: str = ENRICHED_PREFIX) -> DataFrame:
-    """Check readable enriched files against the open v2 contract: required
+    """Check readable enriched files against the open v2 enriched schema: required
     strings, numbers (NaN allowed, null not) and a boolean; extras allowed."""
     v = F.col("_v")
     strings = ("event_id", "user_id", "device_type", "country", "timestamp", "risk_label")
