@@ -129,3 +129,18 @@ def test_velocity_stream_with_watermark_evicts_and_stays_exact_in_order(spark, s
     got = {r.seq: r.velocity for r in spark.read.parquet(f"{scratch}/out").collect()}
     raw = spark.createDataFrame(rows, "seq long, msg_key string, value binary, broker_ts timestamp")
     assert got == {r.seq: r.velocity for r in I.velocity_10min(raw).collect()}
+
+
+def test_velocity_stream_boundaries(spark, scratch):
+    # Made-up records: one user at microseconds 0, 0, 599999999, 600000000, 600000000, 1200000000.
+    offsets = [0, 0, 599_999_999, 600_000_000, 600_000_000, 1_200_000_000]
+    rows = []
+    for i, off in enumerate(offsets, start=1):
+        t = BASE + timedelta(microseconds=off)
+        payload = {"event_id": f"e{i}", "user_id": "u", "amount": 1.0, "device_type": "web", "country": "USA",
+                   "timestamp": t.strftime("%Y-%m-%dT%H:%M:%S.%f")}
+        rows.append((i, None, bytearray(json.dumps(payload).encode()), BASE))
+    _stage(spark, rows, f"{scratch}/src", 2)
+    SG.start_velocity_stream(raw_file_stream(spark, f"{scratch}/src/*", 1), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = [r.velocity for r in spark.read.parquet(f"{scratch}/out").orderBy("seq").collect()]
+    assert got == [1, 2, 3, 2, 3, 1]
