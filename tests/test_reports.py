@@ -192,3 +192,28 @@ def test_score_transactions_match_the_fitted_coefficients(spark, sf001):
         g = got[r.request_id]
         assert abs(g.risk_score - np.floor(p * 1e4 + 0.5) / 1e4) <= 1e-4 + 1e-12
         assert g.decision == ("BLOCK" if p >= 0.8 else "ALLOW")
+
+
+def test_silver_landing_delay(spark, sf001):
+    from txnlake.plans import gold as G
+
+    rows = pq.read_table(f"{sf001}/silver_events.parquet").to_pylist()
+    want = defaultdict(list)
+    count = Counter()
+    for r in rows:
+        count[r["run_date"]] += 1
+        ts = r["timestamp"]
+        if ts is None:
+            continue
+        parsed = event_time_us(ts, None)
+        if parsed[1]:
+            event_day = (EPOCH + timedelta(microseconds=parsed[0])).date()
+            want[r["run_date"]].append((r["run_date"] - event_day).days)
+    got = {r.run_date: r for r in G.silver_landing_delay_job(spark, sf001).collect()}
+    assert set(got) == set(count)
+    for day, n in count.items():
+        delays = want.get(day, [])
+        g = got[day]
+        assert (g.rows, g.dated_rows) == (n, len(delays))
+        if delays:
+            assert g.max_days_behind == max(delays) and g.avg_days_behind == pytest.approx(sum(delays) / len(delays))
