@@ -107,7 +107,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     banded.join(buckets, "band").select("id", "band", "n").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    wanted = members.select("id").distinct()
+    # Joined alike at every size: a broadcast of the ids would only suit small corpora.
+    wanted = members.select("id").distinct().hint("merge")
     sets = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi").select("id", F.arrow_udf(_full_set, "binary")("text").alias("full_set"))
     full = sets.dropDuplicates(["id"]).join(classes.select("id", "registers"), "id")
 
