@@ -27,7 +27,7 @@ K = 5
 PIVOTS = 32
 QUERIES = 512  # in a block
 CANDIDATES = 4_096  # in a block
-STEP = 64  # candidates evaluated at once
+STEP = 64  # candidates evaluated first; then twice as many each time
 BLOCK = "dim int, ids binary, vectors binary"
 HITS = "query_id long, vec_id long, score long"
 
@@ -72,10 +72,10 @@ def search_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndar
         bound = (norms + query @ query - nearest * nearest) / 2 + 1e-3
         order = np.argsort(-bound)
         best = np.zeros((0, 2), dtype=np.int64)  # score, id
-        for at in range(0, len(order), STEP):
-            if len(best) == k and bound[order[at]] < best[-1, 0]:
-                break
-            now = order[at : at + STEP]
+        at, step = 0, STEP
+        while at < len(order) and (len(best) < k or bound[order[at]] >= best[-1, 0]):
+            now = order[at : at + step]
+            at, step = at + step, 2 * step
             now = now[c_ids[now] != q_ids[i]]
             scores = np.rint(c[now] @ query).astype(np.int64)
             best = np.concatenate([best, np.stack([scores, c_ids[now]], axis=1)])
