@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm.bpe import chunks
-from txnlake.session import read_table
+from txnlake.session import new_run_dir, read_table
 
 COMMON = 95  # words with a class of their own
 ENDINGS = 32  # classes of the others
@@ -148,8 +148,10 @@ def _word_counts(texts: pa.Array) -> pa.Array:
 
 def fit(docs: DataFrame) -> LanguageModel:
     """Count, then train on, the texts of all ``docs``."""
-    spark = docs.sparkSession
+    spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'word-counts')}/counts"
     counts = docs.select(F.explode(F.arrow_udf(_word_counts, "array<struct<word:binary,n:long>>")("text")).alias("c")).groupBy("c.word").agg(F.sum("c.n").alias("n"))
+    counts.write.parquet(path)
+    counts = spark.read.parquet(path)
     common = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()]
     total = counts.agg(F.sum("n")).first()[0] or 0
     start = np.full(CLASSES, (total - sum(n for _, n in common)) / ENDINGS)
