@@ -80,11 +80,17 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, per_language: int = SAMPLE) -> LanguageModel:
     """Fit on up to ``per_language`` texts of each language in ``labelled``
-    (columns ``text`` and ``lang``), chosen by a hash of the text. Rows without
+    (columns ``text`` and ``lang``), drawn with a fixed seed. Rows without
     either, or without a letter, teach nothing."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    known = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sample = known.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= per_language)
+    known = labelled.where("lang is not null and text is not null")
+    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel([])
+    # About twice as many as needed are drawn where they lie; only those move.
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 2.0 * per_language / n)])
+    drawn = known.select("lang", "text", F.rand(11).alias("_at")).where(F.col("_at") < share[F.col("lang")]).where(F.col("text").rlike(r"\p{L}"))
+    first = Window.partitionBy("lang").orderBy("_at")
+    sample = drawn.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= per_language)
     return LanguageModel([(r.lang, r.text) for r in sample.orderBy("lang", "_n").collect()])
 
 
