@@ -106,7 +106,7 @@ def test_replayed_batch_leaves_no_duplicates(spark, scratch):
     rows = _raw_rows()
     raw = spark.createDataFrame(rows, "seq long, msg_key string, value binary, broker_ts timestamp").drop("msg_key")
     batch = I.with_event_time(I.validate(raw)).withColumn("velocity", F.lit(1).cast("long"))
-    batch = batch.select(*[c.split()[0] for c in SI.STREAM_SCHEMA.split(", ")])
+    batch = batch.select(*[c.split()[0] for c in SI.STREAM_SCHEMA.split(", ")]).withColumn("processed_at", F.current_timestamp())
     SI.write_ingest_batch(batch, 7, f"{scratch}/out")
     SI.write_ingest_batch(batch, 7, f"{scratch}/out")
     got = SI.read_ingest_outcome(spark, f"{scratch}/out")

@@ -157,5 +157,7 @@ def parse_object_fields(text: Column, fields: tuple[str, ...]) -> Column:
         schema,
         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowNonNumericNumbers": "true"},
     )
-    ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & parsed["v"].isNotNull()
+    # Text after the object can still close the first wrapping, but not this one as well.
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_none:int>>", {"allowNonNumericNumbers": "true"})
+    ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & parsed["v"].isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
     return F.struct(ok.alias("ok"), parsed["v"].alias("v"))

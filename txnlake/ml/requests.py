@@ -11,6 +11,7 @@ from txnlake.session import read_table
 
 REQUEST_FIELDS = ("user_id", "amount", "device_type", "country", "velocity_10min")
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def normalize_score_requests(requests: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def normalize_score_requests(requests: DataFrame) -> DataFrame:
     Rejected rows keep only the request id.
     """
     parsed = J.parse_object_fields(F.col("body"), REQUEST_FIELDS)
-    staged = requests.select("request_id", "body").distinct().withColumn("_p", parsed)
+    staged = requests.select("request_id", "body").dropDuplicates(["request_id"]).withColumn("_p", parsed)
     ok = F.col("_p.ok")
     v = F.col("_p.v")
 
@@ -34,7 +35,7 @@ def normalize_score_requests(requests: DataFrame) -> DataFrame:
     amount_txt = as_text("amount").try_cast("double")
     amount = (
         F.when(J.is_json_number(v["amount"]), amount_num)
-        .when(J.is_json_string(v["amount"]), amount_txt)
+        .when(J.is_json_string(v["amount"]) & as_text("amount").rlike(_NUMBER_TEXT), amount_txt)
     )
     amount_ok = amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) < F.lit(float("inf")))
 

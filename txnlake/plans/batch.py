@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from txnlake.ml.train import train_high_value_model
 from txnlake.plans import gold as G
 from txnlake.plans import silver as Sv
-from txnlake.session import new_run_dir, read_table
+from txnlake.session import new_run_dir, read_if_present, read_table
 
 REPORT_SCHEMA = "step string, status string, rows bigint, detail string"
 
@@ -46,10 +46,10 @@ def hourly_batch_run(
     )
     steps.append(("silver", "appended", landed.count(), f"rows landed for {run_date}"))
 
-    silver = Sv.read_optional_parquet(spark, silver_path, Sv.SILVER_SCHEMA)
+    silver = read_if_present(spark, silver_path, Sv.SILVER_SCHEMA)
     if seed_silver is not None:
         history = Sv.with_training_features(seed_silver)
-        silver = silver.unionByName(history.select(*silver.columns))
+        silver = silver.drop("run_id").unionByName(history.select(*silver.drop("run_id").columns))
 
     report = G.quality_gate(silver)
     try:

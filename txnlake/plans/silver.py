@@ -8,6 +8,7 @@ folder of the session's shared work root.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from txnlake.functions import scoring as S
 from txnlake.functions.timeparse import date_parts, parse_iso_utc, utc_date
 from txnlake.operators.partitioning import spread
 from txnlake.plans import ingest as I
-from txnlake.session import new_run_dir, read_table, table_path
+from txnlake.session import new_run_dir, read_if_present, read_table, table_path
 from txnlake.sources import bronze as B
 
 SILVER_FULL_COLUMNS = (
@@ -78,22 +79,11 @@ def with_training_features(df: DataFrame) -> DataFrame:
     )
 
 
-def read_optional_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``; an empty one when it is missing or unreadable
-    (an unreadable checkpoint counts as empty)."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 MANIFEST_SCHEMA = "file_key string, run_at timestamp"
 SILVER_SCHEMA = (
     "event_id string, user_id string, amount double, device_type string, country string, "
     "timestamp string, risk_score double, is_high_value boolean, "
-    "device_risk_score double, country_risk_flag int, run_date date"
+    "device_risk_score double, country_risk_flag int, run_id string, run_date date"
 )
 
 
@@ -135,10 +125,13 @@ def silver_incremental(
     The checkpoint and Silver are read from their folders (plus optional seed
     tables holding earlier state). No new file is a no-op. A rerun after a
     crash between the two writes lands nothing twice, because rows whose
-    event id is already in Silver are dropped. Returns the rows appended.
+    event id is already in Silver are dropped. A damaged checkpoint file counts
+    as empty, in this run and later ones; a damaged Silver stops the job.
+    Returns the rows that this run appended.
     """
-    manifest = read_optional_parquet(spark, manifest_path, MANIFEST_SCHEMA)
-    silver = read_optional_parquet(spark, silver_path, SILVER_SCHEMA)
+    manifest = read_if_present(spark, manifest_path, MANIFEST_SCHEMA, ignoreCorruptFiles=True)
+    silver = read_if_present(spark, silver_path, SILVER_SCHEMA)
+    run_id = uuid.uuid4().hex
     if seed_manifest is not None:
         manifest = manifest.unionByName(seed_manifest.select("file_key", "run_at"))
     if seed_silver is not None:
@@ -146,12 +139,12 @@ def silver_incremental(
     new_files = B.unprocessed_files(objects, manifest).select("path").persist()
     try:
         if new_files.isEmpty():
-            return spark.createDataFrame([], SILVER_SCHEMA).drop("run_date")
+            return spark.createDataFrame([], SILVER_SCHEMA).drop("run_id", "run_date")
         fresh = objects.join(new_files, "path", "left_semi")
         batch = incremental_batch(fresh, silver)
         stamp = dt.datetime.now(dt.timezone.utc)
         (
-            batch.withColumn("run_date", F.lit(run_date))
+            batch.withColumns({"run_id": F.lit(run_id), "run_date": F.lit(run_date)})
             .write.mode("append")
             .partitionBy("run_date")
             .parquet(silver_path)
@@ -164,7 +157,7 @@ def silver_incremental(
     finally:
         new_files.unpersist()
     landed = spark.read.schema(SILVER_SCHEMA).parquet(silver_path)
-    return landed.filter(F.col("run_date") == F.lit(run_date)).drop("run_date")
+    return landed.filter((F.col("run_date") == F.lit(run_date)) & (F.col("run_id") == run_id)).drop("run_id", "run_date")
 
 
 def silver_compaction(silver: DataFrame) -> DataFrame:

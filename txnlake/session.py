@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +37,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/txnlake-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str, fmt: str = "parquet", **options):
+    """The files under ``path``; an empty table if the path does not exist yet.
+    Any other failure to read it is raised."""
+    try:
+        return spark.read.schema(schema).options(**options).format(fmt).load(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

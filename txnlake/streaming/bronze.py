@@ -1,9 +1,10 @@
-"""Incremental processing of Bronze files as a file stream.
+"""Incremental processing of Bronze objects from a stream of listing rows.
 
-The file source's checkpoint records every file it has handed out, so each
-file is processed once across restarts; with no new file a run ends without
-output. Files whose body is not one JSON object are written to a quarantine
-set instead of being retried.
+The source is any stream of ``(path, body)`` rows, such as a table that object
+notifications append to; every name is allowed. The checkpoint records what has
+been handed out, so each object is processed once across restarts; with nothing
+new a run ends without output. Objects whose body is not one JSON object are
+written to a quarantine set instead of being retried.
 """
 
 from __future__ import annotations
@@ -13,30 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions import json_rules as J
+from txnlake.session import read_if_present
 from txnlake.sources.bronze import ENRICHED_PREFIX, is_enriched_json
 
 READABLE_SCHEMA = "path string, event_id string, batch bigint"
 QUARANTINE_SCHEMA = "path string, body string, batch bigint"
 
 
-def bronze_file_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Whole files under ``root`` (the folder holding ``bronze/``), oldest
-    first, as ``(path, body)`` with ``path`` relative to ``root``."""
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-    )
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.load(root.rstrip("/"))
-    base = root.rstrip("/") + "/"
-    return files.select(
-        F.substring_index(F.col("_metadata.file_path"), base, -1).alias("path"),
-        F.col("value").alias("body"),
-    )
-
-
 def _process_batch(out_dir: str, prefix: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         enriched = batch.filter(is_enriched_json(F.col("path"), prefix))
@@ -59,20 +43,16 @@ def _process_batch(out_dir: str, prefix: str):
 
 
 def start_bronze_incremental(
-    files: DataFrame, out_dir: str, checkpoint_dir: str, prefix: str = ENRICHED_PREFIX, available_now: bool = True
+    objects: DataFrame, out_dir: str, checkpoint_dir: str, prefix: str = ENRICHED_PREFIX, available_now: bool = True
 ) -> StreamingQuery:
-    writer = files.writeStream.foreachBatch(_process_batch(out_dir, prefix)).option("checkpointLocation", checkpoint_dir)
+    writer = objects.writeStream.foreachBatch(_process_batch(out_dir, prefix)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The readable rows and the quarantined files written so far."""
-
-    def read(name: str, schema: str) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(f"{out_dir}/{name}")
-        except Exception:
-            return spark.createDataFrame([], schema)
-
-    return read("readable", READABLE_SCHEMA), read("quarantine", QUARANTINE_SCHEMA)
+    """The readable rows and the quarantined objects written so far."""
+    return (
+        read_if_present(spark, f"{out_dir}/readable", READABLE_SCHEMA),
+        read_if_present(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA),
+    )

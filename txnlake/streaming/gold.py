@@ -85,10 +85,3 @@ def start_hourly_alerts_stream(
         .option("checkpointLocation", checkpoint_dir)
     )
     return _trigger(writer, available_now).start()
-
-
-def read_parquet_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)

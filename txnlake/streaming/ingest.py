@@ -10,6 +10,8 @@ the micro-batch, which is replayed on restart.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnlake.functions import scoring as S
 from txnlake.functions.timeparse import date_parts, utc_date
 from txnlake.plans import ingest as I
+from txnlake.session import read_if_present
 from txnlake.streaming.velocity import velocity_stream
 
 STREAM_SCHEMA = (
@@ -34,20 +37,24 @@ DEAD_LETTER_SCHEMA = "seq bigint, status string, payload binary, reasons array<s
 
 
 def scored_stream(raw: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Every raw record with status, reasons and, for valid ones, velocity."""
+    """Every raw record with status, reasons and, for valid ones, velocity.
+
+    ``processed_at`` is the micro-batch's own time, which the checkpoint
+    records: a replay on a later day gets the same one, and so the same folder."""
     validated = I.with_event_time(I.validate(raw))
-    return velocity_stream(validated, STREAM_SCHEMA, watermark=watermark)
+    scored = velocity_stream(validated, STREAM_SCHEMA, watermark=watermark)
+    return scored.withColumn("processed_at", F.current_timestamp())
 
 
-def enrich_scored(rows: DataFrame) -> DataFrame:
+def enrich_scored(rows: DataFrame, velocity_threshold: int = S.VELOCITY_THRESHOLD) -> DataFrame:
     """Valid rows of :func:`scored_stream` with the rule score and risk fields."""
-    score, reason = S.rule_fraud_score(F.col("amount"), F.col("velocity"))
+    score, reason = S.rule_fraud_score(F.col("amount"), F.col("velocity"), velocity_threshold)
     return rows.filter(F.col("status") == "valid").select(
         "seq", "event_id", "user_id", "amount", "device_type", "country", "timestamp", "event_time",
         "velocity",
         score.alias("fraud_score"),
         reason.alias("fraud_reason"),
-        F.current_timestamp().alias("processed_at"),
+        "processed_at",
         score.alias("risk_score"),
         S.risk_label(score).alias("risk_label"),
         S.high_value(F.col("amount")).alias("is_high_value"),
@@ -63,14 +70,43 @@ def _write_json(df: DataFrame, path: str, partitions: list[str]) -> None:
     )
 
 
+SCORE_BOUNDS = ("0.1", "0.2", "0.3", "0.5", "0.7", "0.8", "0.9", "1.0")
+VELOCITY_BOUNDS = ("1", "2", "3", "5", "10", "20")
+
+
+def health_counts(batch: DataFrame, velocity_threshold: int, alert_threshold: float) -> DataFrame:
+    """Counts of a micro-batch's records by outcome, country, device, and score
+    and velocity up to each bound, as (metric, label, events)."""
+    score, _ = S.rule_fraud_score(F.col("amount"), F.col("velocity"), velocity_threshold)
+    valid = F.col("status") == "valid"
+
+    def count(metric: str, label, when=None):
+        entry = F.struct(F.lit(metric).alias("metric"), label.alias("label"))
+        return entry if when is None else F.when(when, entry)
+
+    entries = [
+        count("records", F.lit("all")),
+        count("processed", F.lit("success"), valid),
+        count("failed", F.col("status"), ~valid),
+        count("fraud_alert", F.lit("all"), valid & (score >= alert_threshold)),
+        *(count(c, F.col(c), valid) for c in ("country", "device_type")),
+        *(count("fraud_score", F.lit(b), valid & (score <= float(b))) for b in SCORE_BOUNDS),
+        *(count("velocity", F.lit(b), valid & (F.col("velocity") <= int(b))) for b in VELOCITY_BOUNDS),
+    ]
+    counted = batch.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
+    return counted.groupBy("e.metric", "e.label").agg(F.count(F.lit(1)).alias("events"))
+
+
 def write_ingest_batch(
     batch: DataFrame, batch_id: int, out_dir: str, partition_time: str = "processing",
-    alert_threshold: float = S.ALERT_THRESHOLD,
+    alert_threshold: float = S.ALERT_THRESHOLD, velocity_threshold: int = S.VELOCITY_THRESHOLD,
 ) -> None:
-    """Write one micro-batch to ``enriched``, ``fraud_alerts`` and ``dlq``."""
-    batch = batch.persist()
+    """Write one micro-batch to ``enriched``, ``fraud_alerts`` and ``dlq``, its
+    counts to ``health``, and its duration and lag to ``timing``."""
+    batch, began = batch.persist(), time.monotonic()
+    number = F.lit(batch_id).cast("long").alias("batch")
     try:
-        enriched = enrich_scored(batch)
+        enriched = enrich_scored(batch, velocity_threshold)
         stamp = {"processing": "processed_at", "event": "event_time"}[partition_time]
         year, month, day = date_parts(utc_date(F.col(stamp)))
         enriched = enriched.withColumns(
@@ -84,6 +120,10 @@ def write_ingest_batch(
         )
         _write_json(dead, f"{out_dir}/dlq", ["batch"])
         enriched.unpersist()
+        _write_json(health_counts(batch, velocity_threshold, alert_threshold).select("*", number), f"{out_dir}/health", ["batch"])
+        lag = F.max(F.unix_micros("processed_at")) - F.max(F.unix_micros("broker_ts"))
+        timing = batch.agg((lag / 1e6).alias("lag_seconds"), F.lit(time.monotonic() - began).alias("seconds"))
+        _write_json(timing.select("*", number), f"{out_dir}/timing", ["batch"])
     finally:
         batch.unpersist()
 
@@ -95,17 +135,29 @@ def start_stream_ingest(
     available_now: bool = True,
     partition_time: str = "processing",
     watermark: str | None = None,
+    alert_threshold: float = S.ALERT_THRESHOLD,
+    velocity_threshold: int = S.VELOCITY_THRESHOLD,
 ) -> StreamingQuery:
     """Start the ingest query over a raw record stream."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_ingest_batch(df, batch_id, out_dir, partition_time, alert_threshold, velocity_threshold)
+
     writer = (
         scored_stream(raw, watermark)
-        .writeStream.foreachBatch(lambda df, batch_id: write_ingest_batch(df, batch_id, out_dir, partition_time))
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def read_ingest_health(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Counts of all micro-batches so far, as (metric, label, events)."""
+    counts = read_if_present(spark, f"{out_dir}/health", "metric string, label string, events bigint, batch bigint", "json")
+    return counts.groupBy("metric", "label").agg(F.sum("events").alias("events"))
+
+
 def read_ingest_outcome(spark: SparkSession, out_dir: str, alert_threshold: float = S.ALERT_THRESHOLD) -> DataFrame:
     """One row per landed record: enriched or dead_letter, with its status and,
     for enriched rows, ids, velocity, score and alert flag."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Fixed schema of raw topic records: arrival number, key, payload, arrival time.
@@ -18,12 +18,17 @@ def raw_file_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     return reader.parquet(path).select("seq", "value", "broker_ts")
 
 
+def kafka_seq(partition: Column, offset: Column) -> Column:
+    """One number for a partition (up to 32,767) and an offset (up to 2**48)."""
+    return F.shiftleft(partition.cast("bigint"), 48).bitwiseOR(offset)
+
+
 def raw_kafka_stream(
     spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
 ) -> DataFrame:
-    """Raw records from a Kafka topic, earliest offsets first. The offset is the
-    arrival number within a partition; the message key keeps a user on one
-    partition, so per-user arrival order is preserved. Needs the Kafka
+    """Raw records from a Kafka topic, earliest offsets first. The arrival
+    number joins partition and offset, so it is unique in the topic; the message
+    key keeps a user on one partition, so per-user arrival order is preserved. Needs the Kafka
     connector on the classpath."""
     reader = (
         spark.readStream.format("kafka")
@@ -34,7 +39,7 @@ def raw_kafka_stream(
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load().select(
-        F.col("offset").alias("seq"), "value", F.col("timestamp").alias("broker_ts")
+        kafka_seq(F.col("partition"), F.col("offset")).alias("seq"), "value", F.col("timestamp").alias("broker_ts")
     )
 
 
