@@ -96,3 +96,28 @@ def test_report_names_classes_without_rows(spark):
     rows = spark.createDataFrame([("a", "a")], "label string, prediction string")
     report = classification_report(rows, classes=spark.createDataFrame([("a",), ("b",)], "c string"))
     assert {r.label: r.support for r in report.collect() if r.label in "ab"} == {"a": 1, "b": 0}
+
+
+def test_gold_counts_the_first_of_copies_in_one_batch(spark, scratch):
+    from txnlake.streaming import gold as SG
+    from txnlake.streaming.sources import raw_file_stream
+
+    day = dt.datetime(2026, 4, 1, 12, tzinfo=dt.timezone.utc)
+
+    def payload(i, user, country):
+        event = {"event_id": f"e{i}", "user_id": user, "amount": 10.0, "device_type": "web", "country": country, "timestamp": "2026-04-01T12:00:00"}
+        return bytearray(json.dumps(event).encode())
+
+    def deliver(first_seq, country, part):
+        rows = [(first_seq + i, None, payload(i, f"{country}{i}", country), day) for i in range(150)]
+        spark.createDataFrame(rows, "seq long, msg_key string, value binary, broker_ts timestamp").write.parquet(f"{scratch}/src/part={part}")
+
+    def run():
+        SG.start_country_metrics_stream(raw_file_stream(spark, f"{scratch}/src/*"), f"{scratch}/gold", f"{scratch}/ck").awaitTermination()
+        return {r.country: (r.transaction_count, r.total_amount) for r in SG.read_country_metrics(spark, f"{scratch}/gold").collect()}
+
+    deliver(1000, "BBB", 0)
+    deliver(0, "AAA", 1)
+    assert run() == {"AAA": (150, 1500.0)}
+    deliver(2000, "CCC", 2)
+    assert run() == {"AAA": (150, 1500.0)}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions import scoring as S
+from txnlake.session import read_if_present
 from txnlake.streaming.ingest import enrich_scored, scored_stream
 
 VELOCITY_SCHEMA = "seq bigint, user_id string, event_time timestamp, velocity bigint"
@@ -23,21 +24,32 @@ def start_velocity_stream(raw: DataFrame, out_dir: str, checkpoint_dir: str, ava
     return _trigger(writer.outputMode("append"), available_now).start()
 
 
-def country_metrics_stream(raw: DataFrame) -> DataFrame:
-    """Streaming aggregation of Gold country metrics: valid events scored with
-    streaming velocity, each event id counted once."""
-    enriched = enrich_scored(scored_stream(raw)).dropDuplicates(["event_id"])
-    return enriched.groupBy("country").agg(
-        F.sum("amount").alias("total_amount"),
-        F.count("event_id").alias("transaction_count"),
-        F.avg("fraud_score").alias("avg_risk_score"),
-        F.count_if(F.col("amount") >= F.lit(S.HIGH_VALUE_CUTOFF)).alias("high_value_count"),
+def first_arrivals_stream(raw: DataFrame) -> DataFrame:
+    """The first arrival of each valid event id, scored with streaming velocity.
+
+    The smallest ``seq`` decides, also between copies in one micro-batch. An id
+    comes out again with every later copy; ``first_at`` and ``last_at``, the times
+    of the micro-batches that it was in, are equal only the first time."""
+    enriched = enrich_scored(scored_stream(raw))
+    return enriched.groupBy("event_id").agg(
+        F.min_by(F.struct("country", "amount", "fraud_score"), "seq").alias("first"),
+        F.min("processed_at").alias("first_at"),
+        F.max("processed_at").alias("last_at"),
     )
 
 
-def _replace_table(path: str):
+def _add_metrics(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        new = batch.filter("first_at = last_at").select("first.*")
+        sums = new.groupBy("country").agg(
+            F.sum("amount").alias("total_amount"),
+            F.count(F.lit(1)).alias("transaction_count"),
+            F.sum("fraud_score").alias("score_sum"),
+            F.count("fraud_score").alias("scored"),
+            F.count_if(F.col("amount") >= F.lit(S.HIGH_VALUE_CUTOFF)).alias("high_value_count"),
+        )
+        numbered = sums.withColumn("batch", F.lit(batch_id).cast("long"))
+        numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
     return write
 
@@ -45,17 +57,34 @@ def _replace_table(path: str):
 def start_country_metrics_stream(
     raw: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the Gold table at ``out_dir`` equal to the aggregation's complete
-    result; aggregation and deduplication state live in the checkpoint."""
+    """Add each micro-batch's new events to the Gold sums at ``out_dir``, each
+    event id counted once. Nothing that readers use is ever replaced, except by
+    the same micro-batch when it is replayed."""
     writer = (
-        country_metrics_stream(raw)
-        .writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(out_dir))
+        first_arrivals_stream(raw)
+        .writeStream.outputMode("update")
+        .foreachBatch(_add_metrics(out_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     return _trigger(writer, available_now).start()
 
 
+SUMS_SCHEMA = (
+    "country string, total_amount double, transaction_count bigint, score_sum double, scored bigint, "
+    "high_value_count bigint, batch bigint"
+)
+
+
+def read_country_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Gold country metrics as of the last finished micro-batch."""
+    return read_if_present(spark, out_dir, SUMS_SCHEMA).groupBy("country").agg(
+        F.sum("total_amount").alias("total_amount"),
+        F.sum("transaction_count").alias("transaction_count"),
+        F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("avg_risk_score"),
+        F.sum("high_value_count").alias("high_value_count"),
+    )
+
+
 def hourly_alerts_stream(raw: DataFrame, watermark: str = "1 hour", threshold: float = S.ALERT_THRESHOLD) -> DataFrame:
     """Fraud alerts per country and event-time hour. A window is emitted once
     the watermark passes its end; alerts arriving later than that are not
