@@ -65,10 +65,10 @@ def search_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndar
         squares = (x * x).sum(axis=1)[:, None] + (pivots * pivots).sum(axis=1) - 2 * x @ pivots.T
         return np.sqrt(np.maximum(squares, 0))
 
-    table, own = to_pivots(c), to_pivots(q)
+    table, own = np.ascontiguousarray(to_pivots(c).T), to_pivots(q)
     norms = (c * c).sum(axis=1)
     for i, query in enumerate(q):
-        nearest = np.abs(table - own[i]).max(axis=1)
+        nearest = np.abs(table - own[i][:, None]).max(axis=0)
         bound = (norms + query @ query - nearest * nearest) / 2 + 1e-3
         order = np.argsort(-bound)
         best = np.zeros((0, 2), dtype=np.int64)  # score, id
@@ -78,6 +78,8 @@ def search_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndar
             at, step = at + step, 2 * step
             now = now[c_ids[now] != q_ids[i]]
             scores = np.rint(c[now] @ query).astype(np.int64)
+            if len(best) == k:
+                now, scores = now[scores >= best[-1, 0]], scores[scores >= best[-1, 0]]
             best = np.concatenate([best, np.stack([scores, c_ids[now]], axis=1)])
             best = best[np.lexsort((best[:, 1], -best[:, 0]))][:k]
         for score, vec_id in best.tolist():
