@@ -111,4 +111,6 @@ def broken_rules(value: bytes) -> set:
         rules.add("bad_device_type")
     if "country" in obj and not (isinstance(obj["country"], str) and 2 <= len(obj["country"]) <= 3):
         rules.add("bad_country")
+    if "timestamp" in obj and not isinstance(obj["timestamp"], str):
+        rules.add("bad_timestamp")
     return rules

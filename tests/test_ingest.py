@@ -153,4 +153,19 @@ def test_dead_letter_reasons_match_rule_restatement(spark, data_root, folder):
         want.update(broken_rules(value))
     got = {r.rule: r.records for r in I.dead_letter_reasons_job(spark, tables).collect()}
     assert got == {rule: want.get(rule, 0) for rule in got}
-    assert len(got) == 10
+    assert len(got) == 11
+
+
+def test_amount_quantiles_are_amounts_that_occur(spark, sf001):
+    groups, seen = {}, set()
+    for r in sorted(I.valid_events(I.raw_events(spark, sf001)).collect(), key=lambda r: r.seq):
+        if r.event_id not in seen:
+            seen.add(r.event_id)
+            groups.setdefault((r.country, r.device_type), []).append(r.amount)
+    want = {}
+    for key, amounts in groups.items():
+        amounts.sort()
+        picks = [amounts[-(-q * len(amounts) // 100) - 1] for q in (50, 90, 95, 99)]
+        want[key] = (len(amounts), *picks, amounts[-1])
+    got = {(r.country, r.device_type): tuple(r)[2:] for r in I.amount_distribution_job(spark, sf001).collect()}
+    assert got == want

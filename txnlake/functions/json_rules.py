@@ -34,6 +34,7 @@ RAW_RULES = (
     "bad_amount",
     "bad_device_type",
     "bad_country",
+    "bad_timestamp",
 )
 
 # Field kinds read from a variant's schema string.

@@ -186,6 +186,26 @@ def keep_one(df: DataFrame, key: str, order: str, keep: str = "first") -> DataFr
     return df.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 
 
+AMOUNT_SHARES = (50, 90, 95, 99)
+
+
+def amount_distribution(raw: DataFrame) -> DataFrame:
+    """Exact amount quantiles per country and device, to set a market's
+    high-value cutoff. Payments count once per event id, by first arrival; a
+    quantile is the smallest amount that so many percent do not exceed.
+
+    Amounts are counted before they are ordered, so a large market moves one
+    row per different amount."""
+    group = ["country", "device_type"]
+    events = keep_one(valid_events(raw).select("event_id", "seq", "amount", *group), "event_id", "seq")
+    counted = events.groupBy(*group, "amount").agg(F.count(F.lit(1)).alias("n"))
+    market = Window.partitionBy(*group)
+    upto = market.orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumns({"_upto": F.sum("n").over(upto), "_all": F.sum("n").over(market)})
+    quantiles = [F.min(F.when(100 * F.col("_upto") >= q * F.col("_all"), F.col("amount"))).alias(f"p{q}") for q in AMOUNT_SHARES]
+    return ranked.groupBy(*group).agg(F.sum("n").alias("payments"), *quantiles, F.max("amount").alias("max_amount"))
+
+
 def dedup_events(raw: DataFrame, keep: str = "first") -> DataFrame:
     """event_id, the kept seq and the number of valid copies, per event id."""
     if keep not in ("first", "last"):
@@ -344,6 +364,7 @@ def dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 dead_letter_reasons_job = _on_raw(dead_letter_reasons)
+amount_distribution_job = _on_raw(amount_distribution)
 velocity_10min_job = _on_raw(velocity_10min)
 enrich_events_job = _on_raw(enrich_events)
 rule_fraud_score_job = _on_raw(rule_fraud_score)
