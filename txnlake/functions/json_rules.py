@@ -116,15 +116,19 @@ def raw_event_parts(obj: Column) -> list[dict[str, Column]]:
     return [fields, kinds, values]
 
 
-def raw_event_checks(parsed: Column, obj: Column) -> dict[str, Column]:
+def raw_event_checks(parsed: Column, obj: Column, country_max: int | None = COUNTRY_MAX_CHARS) -> dict[str, Column]:
     """Boolean column per raw schema rule (true = rule broken), over the
     columns of :func:`raw_event_parts`. Field rules apply only to objects and
-    only to present fields."""
+    only to present fields. ``country_max`` None accepts country names of any length."""
     is_obj = obj.isNotNull()
     present = {n: F.col(f"_f_{n}").isNotNull() for n in RAW_EVENT_FIELDS}
     value = {n: F.col(f"_v_{n}") for n in RAW_EVENT_FIELDS}
     n_present = sum((F.when(present[n], 1).otherwise(0) for n in RAW_EVENT_FIELDS), F.lit(0))
 
+    country_ok = F.length(value["country"]) >= COUNTRY_MIN_CHARS
+    if country_max is not None:
+        country_ok = country_ok & (F.length(value["country"]) <= country_max)
+
     def broken(name: str, ok: Column) -> Column:
         return is_obj & present[name] & ~F.coalesce(ok, F.lit(False))
 
@@ -136,9 +140,7 @@ def raw_event_checks(parsed: Column, obj: Column) -> dict[str, Column]:
         "bad_user_id": broken("user_id", F.length(value["user_id"]) >= 1),
         "bad_amount": broken("amount", value["amount"] >= 0),
         "bad_device_type": broken("device_type", value["device_type"].isin(*DEVICE_TYPES)),
-        "bad_country": broken(
-            "country", F.length(value["country"]).between(COUNTRY_MIN_CHARS, COUNTRY_MAX_CHARS)
-        ),
+        "bad_country": broken("country", country_ok),
         "bad_timestamp": broken("timestamp", value["timestamp"].isNotNull()),
     }
 

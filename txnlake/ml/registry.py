@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +13,7 @@ from txnlake.session import read_table
 
 METADATA_SCHEMA = (
     "model_name string, version string, trained_at timestamp, features array<string>, "
-    "feature_profile string, artifact_path string"
+    "feature_profile string, artifact_path string, settings map<string,string>"
 )
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -26,6 +26,7 @@ class SavedModel:
     features: list[str]
     feature_profile: str
     artifact_path: str
+    settings: dict[str, str] = field(default_factory=dict)
 
 
 def save_model(
@@ -36,15 +37,19 @@ def save_model(
     features: list[str],
     feature_profile: str = "training",
     version: str | None = None,
+    settings: dict | None = None,
 ) -> SavedModel:
-    """Save ``model`` under ``root/name/version`` with a one-row metadata table."""
+    """Save ``model`` under ``root/name/version`` with a one-row metadata table,
+    which also holds the training ``settings``."""
     trained_at = dt.datetime.now(dt.timezone.utc)
     version = version or "v" + trained_at.strftime("%Y%m%d%H%M%S%f")
     base = f"{root.rstrip('/')}/{name}/{version}"
     model.write().overwrite().save(f"{base}/model")
-    meta = SavedModel(name, version, trained_at, list(features), feature_profile, f"{base}/model")
+    meta = SavedModel(name, version, trained_at, list(features), feature_profile, f"{base}/model",
+                      {k: str(v) for k, v in (settings or {}).items()})
     spark.createDataFrame(
-        [(meta.model_name, meta.version, meta.trained_at, meta.features, meta.feature_profile, meta.artifact_path)],
+        [(meta.model_name, meta.version, meta.trained_at, meta.features, meta.feature_profile, meta.artifact_path,
+          meta.settings)],
         METADATA_SCHEMA,
     ).write.mode("overwrite").option("timestampFormat", _TS_FORMAT).json(f"{base}/metadata")
     return meta
@@ -53,7 +58,7 @@ def save_model(
 def load_metadata(spark: SparkSession, root: str, name: str, version: str) -> SavedModel:
     row = spark.read.schema(METADATA_SCHEMA).option("timestampFormat", _TS_FORMAT).json(f"{root.rstrip('/')}/{name}/{version}/metadata").first()
     return SavedModel(row.model_name, row.version, row.trained_at, list(row.features or []),
-                      row.feature_profile, row.artifact_path)
+                      row.feature_profile, row.artifact_path, dict(row.settings or {}))
 
 
 def load_model(path: str) -> PipelineModel:

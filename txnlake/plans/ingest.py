@@ -16,6 +16,7 @@ from txnlake.functions import scoring as S
 from txnlake.functions.timeparse import micros, parse_iso_utc, utc_date
 from txnlake.operators.partitioning import spread
 from txnlake.operators.projection import fence
+from txnlake.operators.sessions import sessions
 from txnlake.operators.velocity import DEFAULT_BUCKET_US, floor_div, trailing_count
 from txnlake.session import new_run_dir, read_table
 
@@ -27,18 +28,18 @@ def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "raw_events").select("seq", "value", "broker_ts"))
 
 
-def validate(raw: DataFrame) -> DataFrame:
+def validate(raw: DataFrame, country_max: int | None = J.COUNTRY_MAX_CHARS) -> DataFrame:
     """Every raw record with ``status`` (valid, unknown, json_decode or
     schema_validation), ``reasons`` (one code per broken rule), a boolean
     ``rule_<name>`` per schema rule, and the six fields, which are set only
-    on valid rows."""
+    on valid rows. ``country_max`` None accepts country names of any length."""
     staged = raw.withColumn("_utf8", J.is_utf8(F.col("value")))
     staged = staged.withColumn("_parsed", J.decode_payload(F.col("value"), F.col("_utf8")))
     staged = staged.withColumn("outcome", J.decode_outcome(F.col("_utf8"), F.col("_parsed")))
     staged = staged.withColumn("_obj", J.as_object(F.col("_parsed")))
     for stage in J.raw_event_parts(F.col("_obj")):
         staged = staged.withColumns(stage)
-    checks = J.raw_event_checks(F.col("_parsed"), F.col("_obj"))
+    checks = J.raw_event_checks(F.col("_parsed"), F.col("_obj"), country_max)
     staged = staged.withColumns({f"rule_{name}": expr for name, expr in checks.items()})
     broken = F.array_compact(
         F.array(
@@ -106,9 +107,9 @@ def with_event_time(validated: DataFrame) -> DataFrame:
     )
 
 
-def valid_events(raw: DataFrame) -> DataFrame:
+def valid_events(raw: DataFrame, country_max: int | None = J.COUNTRY_MAX_CHARS) -> DataFrame:
     """Valid records with ``event_time`` (ISO timestamp, else arrival time)."""
-    v = with_event_time(validate(raw)).filter(F.col("status") == "valid")
+    v = with_event_time(validate(raw, country_max)).filter(F.col("status") == "valid")
     return v.select(
         "seq", "value", "broker_ts", *J.RAW_EVENT_FIELDS, "parsed_time", "event_time"
     )
@@ -186,6 +187,20 @@ def keep_one(df: DataFrame, key: str, order: str, keep: str = "first") -> DataFr
     return df.withColumn("_pick", F.row_number().over(w)).filter("_pick = 1").drop("_pick")
 
 
+def user_session_velocity(raw: DataFrame, gap_us: int = WINDOW_US) -> DataFrame:
+    """Each user's payments as bursts: a pause of more than ten minutes starts a
+    new one. Payments count once per event id, by first arrival."""
+    events = keep_one(valid_events(raw).select("event_id", "seq", "user_id", "event_time"), "event_id", "seq")
+    bursts = sessions(events.withColumn("_us", micros(F.col("event_time"))), "user_id", "_us", gap_us)
+    return bursts.select(
+        "user_id",
+        F.timestamp_micros("start_us").alias("session_start"),
+        F.timestamp_micros("end_us").alias("session_end"),
+        F.col("events").alias("payments"),
+        ((F.col("end_us") - F.col("start_us")) / F.lit(1_000_000.0)).alias("span_seconds"),
+    )
+
+
 AMOUNT_SHARES = (50, 90, 95, 99)
 
 
@@ -365,6 +380,7 @@ def dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 dead_letter_reasons_job = _on_raw(dead_letter_reasons)
 amount_distribution_job = _on_raw(amount_distribution)
+user_session_velocity_job = _on_raw(user_session_velocity)
 velocity_10min_job = _on_raw(velocity_10min)
 enrich_events_job = _on_raw(enrich_events)
 rule_fraud_score_job = _on_raw(rule_fraud_score)
