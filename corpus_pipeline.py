@@ -33,9 +33,9 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids to train on, and the text that they decode to."""
+    """Replace the texts by the token ids to train on."""
     tokenizer = Tokenizer(spark)
-    encoded = docs.select("*", tokenizer.encode("text").alias("token_ids"))
+    encoded = docs.select("doc_id", "lang", "source", tokenizer.encode("text").alias("token_ids"))
     return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
 
 

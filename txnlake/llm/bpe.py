@@ -33,6 +33,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer as Library
 
 from txnlake.session import read_table
 
@@ -69,6 +70,7 @@ class WordBpe:
     ``tokenizers`` JSON file's content."""
 
     def __init__(self, spec: dict):
+        self.spec = {n: spec[n] for n in ("normalizer", "pre_tokenizer")}
         model, suffix = spec["model"], spec["model"].get("end_of_word_suffix")
         steps = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
         split = spec["pre_tokenizer"]["pretokenizers"][0]
@@ -114,6 +116,7 @@ class WordBpe:
         self.byte_map = {b: s for b, s in enumerate(self.symbols)}
         self.pattern = regex.compile(split["pattern"]["Regex"])
         self.latin_pattern = latin_pattern(split["pattern"]["Regex"])
+        self.assigned: set[str] = set()
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self._forget()
 
@@ -168,6 +171,11 @@ class WordBpe:
 
     # Words
 
+    @cached_property
+    def library(self) -> Library:
+        """The tokenizers library's own normalizing and splitting, without its vocabulary."""
+        return Library.from_str(json.dumps({"version": "1.0", "added_tokens": [], **self.spec, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
+
     def words(self, text: str) -> list[str]:
         """Normalise and split; special tokens stand as words of their own."""
         if self.special_pattern and self.special_pattern.search(text):
@@ -175,8 +183,20 @@ class WordBpe:
             return [w for p in parts for w in ([p] if p in self.special else self._split(p))]
         return self._split(text)
 
+    def _has_unassigned(self, text: str) -> bool:
+        """Whether this Python's Unicode tables lack a character of ``text``."""
+        new = set(text) - self.assigned
+        if any(unicodedata.category(c) == "Cn" for c in new):
+            return True
+        self.assigned |= new
+        return False
+
     def _split(self, text: str) -> list[str]:
         if not text.isascii():
+            if self._has_unassigned(text):
+                # Unicode versions differ in what such characters are.
+                text = self.library.normalizer.normalize_str(text)
+                return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
             text = unicodedata.normalize("NFC", text)
             try:
                 text.encode("latin-1")
