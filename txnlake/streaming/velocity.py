@@ -4,17 +4,18 @@ Window functions are not available on streams and time windows emit per
 window, not per event, so the count is kept in keyed state with
 ``applyInPandasWithState``.
 
-State is keyed by (user, time bucket) rather than by user: each valid event
-goes to its own bucket and, when it lies within the window of the next
-bucket's start, also to that bucket as context only. An event therefore finds
-every earlier-arrived event of its trailing window in its own key's state, a
-very active user spreads over many keys, and each key's state holds at most
-one bucket plus one window of that user's event times.
+State is keyed by (time bucket, group of users): each valid event goes to its
+own bucket and, when it lies within the window of the next bucket's start, also
+to that bucket as context only. An event therefore finds every earlier-arrived
+event of its trailing window in its own key's state, a very active user spreads
+over many buckets, and each key's state holds at most one bucket plus one window
+of its users' event times. Users share keys because calling Python costs far
+more per key than per user.
 
 Rows of a key are processed in arrival (``seq``) order. A late event counts
 the retained events of its own window; output already emitted is never
-revised. Invalid records pass through under scattered keys and never touch
-state. With a watermark, a key's state is dropped once event time has moved
+revised. Invalid records pass through in batches, under keys of their own, and
+never touch state. With a watermark, a key's state is dropped once event time has moved
 past the end of the following bucket.
 """
 
@@ -37,10 +38,11 @@ from txnlake.operators.velocity import DEFAULT_BUCKET_US, DEFAULT_WINDOW_US, flo
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# State per key: the sorted event times seen, as little-endian int64 bytes
-# (cheap to pickle and restore however many times a hot key holds).
-STATE_SCHEMA = "times binary"
-INVALID_SPREAD = 64
+# State per key: a hash of the user and the event time of each event seen,
+# sorted, as little-endian int64 bytes (cheap to pickle and restore however many
+# a key holds).
+STATE_SCHEMA = "users binary, times binary"
+USER_GROUPS = 16
 
 
 def _trailing_counts(state_times: np.ndarray, times: np.ndarray, window_us: int) -> np.ndarray:
@@ -65,49 +67,52 @@ def _trailing_counts(state_times: np.ndarray, times: np.ndarray, window_us: int)
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def _user_counts(
+    held_users: np.ndarray, held_times: np.ndarray, users: np.ndarray, times: np.ndarray, seqs: np.ndarray, window_us: int
+) -> np.ndarray:
+    """``_trailing_counts`` of each user's own rows and state."""
+    counts = np.empty(len(times), dtype=np.int64)
+    order = np.lexsort((seqs, users))
+    starts = np.flatnonzero(np.append(True, np.diff(users[order]) != 0))
+    present = users[order[starts]]
+    first, last = (np.searchsorted(held_users, present, side).tolist() for side in ("left", "right"))
+    for rows, lo, hi in zip(np.split(order, starts[1:]), first, last, strict=True):
+        counts[rows] = 1 if lo == hi and len(rows) == 1 else _trailing_counts(held_times[lo:hi], times[rows], window_us)
+    return counts
+
+
 def _velocity_fn(window_us: int, bucket_us: int, evict: bool):
     """The per-key state function.
 
-    Each key (``"<bucket>|<user>"``, or a bare spread number for rejected
-    records) sees few rows per micro-batch, and the serializer's cost grows
-    with the number of columns, so rows arrive as four columns: ``_seq``
-    (negative for context copies), the packed pass-through ``_row``, the event
-    time ``_us`` and the key. The frame goes back with ``velocity`` added."""
+    Each key is ``"<bucket>|<group>"``, or a bare number for rejected records.
+    The serializer's cost grows with the number of columns, so rows arrive as
+    few: ``_seq`` (negative for context copies), the packed pass-through
+    ``_row``, the event time ``_us``, the hashed ``_user`` and the key. The frame
+    goes back with ``velocity`` added."""
 
     def fn(key, pdfs, state):
         if state.hasTimedOut:
             state.remove()
             return
-        frames = list(pdfs)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         bucket_text, sep, _ = key[0].partition("|")
         if not sep:
-            pdf["velocity"] = pd.array([None] * len(pdf), dtype="Int64")
-            yield pdf
+            for pdf in pdfs:
+                pdf["velocity"] = pd.array([None] * len(pdf), dtype="Int64")
+                yield pdf
             return
-        bucket = int(bucket_text)
-        signed = pdf["_seq"].to_numpy(dtype=np.int64)
+        frames = list(pdfs)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        signed, users, times = (pdf[c].to_numpy(dtype=np.int64) for c in ("_seq", "_user", "_us"))
         own = signed >= 0
-        seqs = np.where(own, signed, -signed - 1)
-        times = pdf["_us"].to_numpy(dtype=np.int64)
-        order = np.argsort(seqs, kind="stable") if len(seqs) > 1 and np.any(seqs[1:] < seqs[:-1]) else None
-        if order is not None:
-            times, own = times[order], own[order]
-        held = np.frombuffer(state.get[0], dtype="<i8") if state.exists else np.empty(0, np.int64)
-        counts = _trailing_counts(held, times, window_us)
-        merged = np.concatenate([held, times])
-        merged.sort(kind="mergesort")
-        state.update((merged.astype("<i8").tobytes(),))
+        held_users, held_times = (np.frombuffer(x, dtype="<i8") for x in (state.get if state.exists else (b"", b"")))
+        counts = _user_counts(held_users, held_times, users, times, np.where(own, signed, -signed - 1), window_us)
+        all_users, all_times = np.concatenate([held_users, users]), np.concatenate([held_times, times])
+        order = np.lexsort((all_times, all_users))
+        state.update((all_users[order].astype("<i8").tobytes(), all_times[order].astype("<i8").tobytes()))
         if evict:
-            state.setTimeoutTimestamp(int((bucket + 2) * bucket_us // 1000))
-        if order is None and own.all():
-            pdf["velocity"] = counts
-            yield pdf
-            return
-        picked = own.nonzero()[0] if order is None else order[own]
-        out = pdf.take(picked)
-        out["velocity"] = counts[own]
-        yield out
+            state.setTimeoutTimestamp(int((int(bucket_text) + 2) * bucket_us // 1000))
+        pdf["velocity"] = counts
+        yield pdf if own.all() else pdf[own]
 
     return fn
 
@@ -118,6 +123,7 @@ def velocity_stream(
     window_us: int = DEFAULT_WINDOW_US,
     bucket_us: int = DEFAULT_BUCKET_US,
     watermark: str | None = None,
+    user_groups: int = USER_GROUPS,
 ) -> DataFrame:
     """Add ``velocity`` to a validated record stream (columns ``seq``,
     ``status``, ``user_id``, ``event_time`` and the pass-through columns of
@@ -125,7 +131,9 @@ def velocity_stream(
 
     ``watermark`` (e.g. ``"3 days"``) lets state of old buckets expire, at the
     price of dropping events that arrive behind it; by default nothing is
-    dropped and no state expires.
+    dropped and no state expires. Users are dealt into ``user_groups`` per bucket,
+    about as many as there are cores; the number must stay the same for as long
+    as a checkpoint is used.
     """
     out_cols = [f.split()[0] for f in output_schema.split(",")]
     valid = F.col("status") == "valid"
@@ -140,7 +148,7 @@ def velocity_stream(
         ),
     ).when(valid, F.array(F.struct(bucket.alias("b"), F.lit(True).alias("own")))).otherwise(
         F.array(
-            F.struct(F.pmod(F.col("seq"), F.lit(INVALID_SPREAD)).alias("b"), F.lit(True).alias("own"))
+            F.struct(F.pmod(F.col("seq"), F.lit(user_groups)).alias("b"), F.lit(True).alias("own"))
         )
     )
     staged = validated
@@ -150,8 +158,9 @@ def velocity_stream(
     packed_schema = ", ".join(fields)
     packed = F.to_json(F.struct(*[F.col(f.split()[0]) for f in fields]), {"timestampFormat": _TS_FORMAT})
     own = F.col("_r.own")
+    user = F.xxhash64("user_id")
     key = F.when(
-        valid, F.concat(F.col("_r.b").cast("string"), F.lit("|"), F.col("user_id"))
+        valid, F.concat(F.col("_r.b").cast("string"), F.lit("|"), F.pmod(user, F.lit(user_groups)).cast("string"))
     ).otherwise(F.col("_r.b").cast("string"))
     keyed = (
         staged.withColumn("_us", us)
@@ -160,6 +169,7 @@ def velocity_stream(
             F.when(own, F.col("seq")).otherwise(-F.col("seq") - 1).alias("_seq"),
             F.when(own, packed).alias("_row"),
             "_us",
+            user.alias("_user"),
             key.alias("_k"),
             *([F.col("event_time").alias("_wm")] if watermark else []),
         )
@@ -168,7 +178,7 @@ def velocity_stream(
     wm = ", _wm timestamp" if watermark else ""
     scored = keyed.groupBy("_k").applyInPandasWithState(
         _velocity_fn(window_us, bucket_us, bool(watermark)),
-        f"_seq bigint, _row string, _us bigint, _k string{wm}, velocity bigint",
+        f"_seq bigint, _row string, _us bigint, _user bigint, _k string{wm}, velocity bigint",
         STATE_SCHEMA,
         "append",
         timeout,
