@@ -18,25 +18,30 @@ def bound_label(bound: float) -> str:
     return repr(float(bound))
 
 
-def cumulative_histogram(
-    df: DataFrame, value: str, bounds: Sequence[float], labels: Sequence[str] | None = None
+def cumulative_histograms(
+    df: DataFrame, bounds: dict[str, Sequence[float]], labels: dict[str, Sequence[str]] | None = None
 ) -> DataFrame:
-    """(bound, events, value_sum) rows: one per bound plus ``+Inf``.
+    """(metric, bound, events, value_sum) rows for every column in ``bounds``,
+    from one pass: one row per bound plus ``+Inf``.
 
-    ``df`` should hold only the values to count (nulls are ignored).
-    ``value_sum`` is the sum of all counted values, the same on every row.
+    Nulls are ignored. ``value_sum`` is the sum of all counted values of the
+    column, the same on each of its rows.
     """
-    labels = list(labels) if labels is not None else [bound_label(b) for b in bounds]
-    x = F.col(value)
-    aggs = [F.count_if(x <= F.lit(float(b))).alias(f"_b{i}") for i, b in enumerate(bounds)]
-    aggs.append(F.count(x).alias("_inf"))
-    aggs.append(F.sum(x.cast("double")).alias("value_sum"))
-    wide = df.agg(*aggs)
-    cols = [f"_b{i}" for i in range(len(bounds))] + ["_inf"]
-    names = labels + ["+Inf"]
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("bound"), F.col(c).cast("long").alias("events")) for n, c in zip(names, cols)])
-    )
-    return wide.select(pairs.alias("p"), "value_sum").select(
-        "p.bound", "p.events", F.coalesce(F.col("value_sum"), F.lit(0.0)).alias("value_sum")
-    )
+    aggs, cells = [], []
+    for value, limits in bounds.items():
+        x = F.col(value)
+        names = (labels or {}).get(value) or [bound_label(b) for b in limits]
+        counts = [F.count_if(x <= F.lit(float(b))) for b in limits] + [F.count(x)]
+        aggs.append(F.coalesce(F.sum(x.cast("double")), F.lit(0.0)).alias(f"_sum_{value}"))
+        for i, (name, count) in enumerate(zip([*names, "+Inf"], counts, strict=True)):
+            aggs.append(count.cast("long").alias(f"_{i}_{value}"))
+            cells.append(F.struct(F.lit(value).alias("metric"), F.lit(name).alias("bound"),
+                                  F.col(f"_{i}_{value}").alias("events"), F.col(f"_sum_{value}").alias("value_sum")))
+    return df.agg(*aggs).select(F.inline(F.array(*cells)))
+
+
+def cumulative_histogram(
+    df: DataFrame, value: str, bounds: Sequence[float], labels: Sequence[str] | None = None
+) -> DataFrame:
+    """(bound, events, value_sum) rows of one column."""
+    return cumulative_histograms(df, {value: bounds}, {value: labels} if labels else None).drop("metric")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.operators import lag as L
-from txnlake.operators.histograms import cumulative_histogram
+from txnlake.operators.histograms import cumulative_histogram, cumulative_histograms
 from txnlake.operators.partitioning import spread
 from txnlake.session import read_table
 from txnlake.sources import bronze as B
@@ -61,17 +61,8 @@ def outcome_counts(log: DataFrame) -> DataFrame:
 
 def latency_histogram(log: DataFrame) -> DataFrame:
     lines = distinct_log(log, "processing_seconds", "upload_seconds")
-    processing = cumulative_histogram(
-        lines.select("processing_seconds").filter(F.col("processing_seconds").isNotNull()),
-        "processing_seconds",
-        PROCESSING_SECONDS_BOUNDS,
-    ).withColumn("metric", F.lit("processing"))
-    upload = cumulative_histogram(
-        lines.select("upload_seconds").filter(F.col("upload_seconds").isNotNull()),
-        "upload_seconds",
-        UPLOAD_SECONDS_BOUNDS,
-    ).withColumn("metric", F.lit("upload"))
-    return processing.unionByName(upload).select("metric", "bound", "events", "value_sum")
+    lines = lines.select(F.col("processing_seconds").alias("processing"), F.col("upload_seconds").alias("upload"))
+    return cumulative_histograms(lines, {"processing": PROCESSING_SECONDS_BOUNDS, "upload": UPLOAD_SECONDS_BOUNDS})
 
 
 def latency_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
