@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from txnlake.llm.shards import assign_shards, curve_index, shards_job
+from txnlake.llm.shards import assign_shards, curve_index, cut_order, shards_job
 
 
 def test_the_curve_visits_neighbours():
@@ -41,3 +41,11 @@ def test_odd_rows(spark):
     check(assign_shards(docs).collect(), rows)
     check(assign_shards(docs.limit(3)).collect(), rows[:3])
     assert assign_shards(docs.limit(0)).count() == 0
+
+
+def test_places_in_very_long_orders(spark):
+    for total in (150_000_000, 2**31 - 1, 10**10):
+        ends = [total * s // 16 + (total * s % 16 > 0) for s in range(17)]
+        rows = spark.createDataFrame([(p,) for a, b in zip(ends, ends[1:]) for p in (a, b - 1)], "position long")
+        want = [(s, slot) for s, (a, b) in enumerate(zip(ends, ends[1:])) for slot in (0, b - 1 - a)]
+        assert [(r.shard, r.slot) for r in cut_order(rows, total, 16).collect()] == want

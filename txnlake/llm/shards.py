@@ -57,6 +57,13 @@ def _cell(name: str) -> Column:
     return F.coalesce(F.crc32(F.col(name).cast("binary")) % ((1 << BITS) - 1) + 1, F.lit(0)).cast("int")
 
 
+def cut_order(ordered: DataFrame, total: int, shards: int) -> DataFrame:
+    """Add ``shard`` and ``slot`` to rows with their ``position`` (a long) in an
+    order of ``total`` rows."""
+    first = f"(bigint(shard) * {total} + {shards - 1}) div {shards}"  # the first position that falls into the shard
+    return ordered.withColumn("shard", F.expr(f"int(position * {shards} div {max(total, 1)})")).withColumn("slot", F.expr(f"position - {first}"))
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id``, ``size`` (bytes of the text and one more), ``text_crc32``,
     ``shard`` and ``slot``, the row's place in its shard, for every row. Shards
@@ -84,13 +91,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         total += counts[k]
     offsets = spark.createDataFrame(before, "range long, before long")
     position = F.col("before") + F.col("row").bitwiseAND((1 << 33) - 1)
-    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")  # the first position that falls into the shard
-    return (
-        ordered.join(offsets, "range")
-        .withColumn("position", position)
-        .withColumn("shard", F.expr(f"int(position * {shards} div {max(total, 1)})"))
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("position") - first).alias("slot"), "curve")
-    )
+    placed = ordered.join(offsets, "range").withColumn("position", position)
+    return cut_order(placed, total, shards).select("doc_id", "size", "text_crc32", "shard", "slot", "curve")
 
 
 def shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
