@@ -26,6 +26,18 @@ def test_sections_without_an_article_element():
     assert text(page + f"<div>{links}</div>") == "\n".join(["Title", LONG, LONG, LONG])
 
 
+def test_unequal_sections_without_links():
+    parts = [[f"Heading number {k} of it", *[f"{LONG} {LONG} {LONG}"] * n] for k, n in enumerate((6, 3, 2))]
+    page = "".join(f"<section><h2>{h}</h2>{''.join(f'<p>{p}</p>' for p in ps)}</section>" for h, *ps in parts)
+    want = "\n".join(line for part in parts for line in part)
+    assert text(page) == text(page.replace("section", "div")) == text(f"<article>{page}</article>") == want
+
+
+def test_a_linked_word_between_sections_stays():
+    page = f'Read all of <a href="/x">this page</a> as well.<div><p>{LONG}</p><p>{LONG}</p></div><div><a href="/">Home</a> <a href="/b">Back</a></div>'
+    assert text(page) == f"Read all of this page as well.\n{LONG}\n{LONG}"
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "<nav>a</nav>": "", "just text": "just text", "<p>a": "a", "<p class=": "", "</div><p>b</p></p>": "b", "a < b": "a < b", "<script>x": ""}
     deep = "<div>" * 3000 + "deep" + "</div>" * 3000

@@ -3,9 +3,8 @@
 A page becomes a tree without scripts, forms, menus, adverts and the like. Each
 node's density is its characters per tag, adjusted for how much of it is links.
 The node whose children's densities sum to the most holds the main text. Other
-subtrees beside the path from it to the body belong too, if they are headings or
-paragraphs or at least as dense as the thinnest node on that path: long articles
-come in several sections.
+subtrees beside the path from it to the body belong too, unless they are mostly
+links: long articles come in several sections, of any size.
 
 Within a block white space becomes one space; blocks are joined by a line break,
 in page order. A null page, or one without main text, gives empty text. Broken
@@ -57,6 +56,7 @@ class Page:
         self.tags, self.parents = ["body"], [-1]
         self.pieces: list[tuple[int, int, str]] = []  # node, block, text
         self.linked: list[bool] = [False]
+        self.blocks = [0]  # that each node begins in
         self.block = 0
         self.stack: list[tuple[str, int]] = [("body", 0)]  # node -1: within noise
         self._read(source)
@@ -105,6 +105,7 @@ class Page:
             self.tags.append(name)
             self.parents.append(parent)
             self.linked.append(name == "a" or self.linked[parent])
+            self.blocks.append(self.block)
         self.stack.append((name, node))
 
     def _is_noise(self, name: str, attributes: str) -> bool:
@@ -149,6 +150,26 @@ class Page:
             out.append(c / t * math.log(max(c * t / (max(lc, 1) * max(lt, 1)), 1) + 1) / math.log(base + 1) if c else 0.0)
         return out
 
+    def link_lists(self) -> list[bool]:
+        """Which nodes are mostly links. Parts of a line count as the line does."""
+        n = len(self.tags)
+        chars, links, lines = [0] * n, [0] * n, {}
+        for node, block, text in self.pieces:
+            size, line = len(text.strip()), lines.setdefault(block, [0, 0])
+            chars[node] += size
+            line[0] += size
+            if self.linked[node]:
+                links[node] += size
+                line[1] += size
+        for node in range(n - 1, 0, -1):
+            chars[self.parents[node]] += chars[node]
+            links[self.parents[node]] += links[node]
+        out = []
+        for node, tag in enumerate(self.tags):
+            line = lines.get(self.blocks[node], (0, 0))
+            out.append(2 * links[node] > chars[node] and (tag in BLOCKS or 2 * line[1] > line[0]))
+        return out
+
     def main_nodes(self) -> list[bool]:
         """Which nodes belong to the main text."""
         density, n = self.densities(), len(self.tags)
@@ -160,14 +181,13 @@ class Page:
         while node > 0:
             node = self.parents[node]
             path.add(node)
-        least = min(density[p] for p in path)
-        kept = [False] * n
+        lists, kept = self.link_lists(), [False] * n
         for node in range(n):
             parent = self.parents[node]
             if node == best or parent >= 0 and kept[parent]:
                 kept[node] = True
             elif parent in path and node not in path:
-                kept[node] = self.tags[node] in PROSE or density[node] >= least
+                kept[node] = self.tags[node] in PROSE or not lists[node]
         return [k or node in path for node, k in enumerate(kept)]
 
     def main_text(self) -> str:
