@@ -38,6 +38,21 @@ def test_a_linked_word_between_sections_stays():
     assert text(page) == f"Read all of this page as well.\n{LONG}\n{LONG}"
 
 
+def test_wrappers_that_look_like_noise():
+    body = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+    rest = f"""<div class="ad">Buy this thing.</div><form>Search <input></form><div id="comments"><p>{LONG} {LONG} {LONG}</p></div>"""
+    related = '<div class="related"><article><p>Another story.</p></article></div>'
+    want = f"Title\n{LONG}\n{LONG}"
+    for wrapper in ('form action="/"', 'div class="has-sidebar"', 'div class="no-sidebar"', 'div class="sidebar-layout"', 'div class="elementor-widget"', 'div class="hidden"'):
+        end = wrapper.split()[0]
+        assert text(f"<{wrapper}>{body}</{end}>") == want
+        assert text(f"<{wrapper}><article>{body}</article></{end}>{rest}{related}") == want
+        assert text(f"<{wrapper}><div>{body}</div>{rest}</{end}>") == want
+        assert text(f"<{wrapper}><main>{body}</main>{rest}{related}</{end}>") == want
+    parts = "".join(f'<div class="elementor-widget elementor-widget-text-editor">{part}</div>' for part in (f"<h1>Title</h1><p>{LONG}</p>", f"<p>{LONG}</p>"))
+    assert text(parts + rest) == want
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "<nav>a</nav>": "", "just text": "just text", "<p>a": "a", "<p class=": "", "</div><p>b</p></p>": "b", "a < b": "a < b", "<script>x": ""}
     deep = "<div>" * 3000 + "deep" + "</div>" * 3000

@@ -1,7 +1,9 @@
 """Main text of web pages by composite text density.
 
-A page becomes a tree without scripts, forms, menus, adverts and the like. Each
-node's density is its characters per tag, adjusted for how much of it is links.
+A page becomes a tree without scripts, menus, adverts and the like. Forms and
+elements that are hidden or named like adverts, sidebars or comments go only if
+the article is elsewhere: pages can be wrapped in one form, or in an element
+named after the layout. Each node's density is its characters per tag, adjusted for how much of it is links.
 The node whose children's densities sum to the most holds the main text. Other
 subtrees beside the path from it to the body belong too, unless they are mostly
 links: long articles come in several sections, of any size.
@@ -31,7 +33,7 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style noscript template textarea title iframe xmp".split())
-NOISE = RAW | frozenset("head nav footer aside form menu button select option svg canvas object audio video dialog map".split())
+NOISE = RAW | frozenset("head nav footer aside menu button select option svg canvas object audio video dialog map".split())
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p "
     "pre section summary table tbody tfoot thead tr ul".split()
@@ -43,12 +45,32 @@ NOISE_WORDS = frozenset(
     "consent disclaimer disqus footer menu modal nav navbar navigation newsletter notice notices pagination pager popup promo promoted promotion "
     "related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words of those that mark what is often longer than the article.
+TALK_WORDS = frozenset("comment comments disqus replies respond".split())
+#: Words that make a name say what the page around has or lacks: has-sidebar.
+STATE_WORDS = frozenset("has have no not with without".split())
+#: An element that may be noise is, if its text is at most so many times as long as the text elsewhere.
+FORM, NAME, TALK = 1 / 3, 1.0, 20.0
 #: What an open element of a kind ends at.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Elements that unclosed ones inside do not end.
 SCOPES = frozenset("ul ol dl table article section div body main blockquote".split())
 
 
+def named_noise(attributes: str) -> float:
+    """``NAME`` or ``TALK`` if an element is hidden or named like noise, or 0."""
+    found = NAME if HIDDEN.search(attributes) else 0.0
+    for m in NAMED.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = re.split("[_-]+", name)
+            noise = NOISE_WORDS.intersection(words)
+            if "widget" in noise and words[0] != "widget":
+                noise -= {"widget"}  # page builders call every part of a page some-widget
+            if noise and STATE_WORDS.isdisjoint(words):
+                found = max(found, NAME if noise.isdisjoint(TALK_WORDS) else TALK)
+    return found
+
+
 class Page:
     """Nodes of a page in page order, without noise, and their pieces of text."""
 
@@ -57,9 +79,14 @@ class Page:
         self.pieces: list[tuple[int, int, str]] = []  # node, block, text
         self.linked: list[bool] = [False]
         self.blocks = [0]  # that each node begins in
+        self.doubts: dict[int, float] = {}  # nodes that may be noise
+        self.doubt = [-1]  # the innermost of them around each node
+        self.articles: set[int] = set()
         self.block = 0
         self.stack: list[tuple[str, int]] = [("body", 0)]  # node -1: within noise
         self._read(source)
+        if self.doubts:
+            self._drop(self._noise())
 
     def _read(self, source: str) -> None:
         at, n = 0, len(source)
@@ -98,7 +125,7 @@ class Page:
         if name in ("td", "th"):
             self._text(" ")
         parent = self.stack[-1][1]
-        if parent < 0 or self._is_noise(name, attributes):
+        if parent < 0 or self._is_noise(name):
             node = -1
         else:
             node = len(self.tags)
@@ -106,15 +133,56 @@ class Page:
             self.parents.append(parent)
             self.linked.append(name == "a" or self.linked[parent])
             self.blocks.append(self.block)
+            named = named_noise(attributes) if attributes else 0.0
+            if name in ("article", "main"):
+                if not named:
+                    self.articles.add(node)
+            elif named or name == "form":
+                self.doubts[node] = named or FORM
+            self.doubt.append(node if node in self.doubts else self.doubt[parent])
         self.stack.append((name, node))
 
-    def _is_noise(self, name: str, attributes: str) -> bool:
-        if name in NOISE or name == "header" and not any(t in ("article", "main") for t, _ in self.stack):
-            return True
-        if not attributes or name in ("article", "main"):
-            return False
-        words = {w for m in NAMED.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-        return not words.isdisjoint(NOISE_WORDS) or bool(HIDDEN.search(attributes))
+    def _is_noise(self, name: str) -> bool:
+        return name in NOISE or name == "header" and not any(t in ("article", "main") for t, _ in self.stack)
+
+    def _noise(self) -> set[int]:
+        """Which of the doubtful nodes are noise. Each is held against the text
+        outside links that is known to be none; one with an article inside only
+        against other articles."""
+        n = len(self.tags)
+        size, holds, within = [0] * n, [node in self.articles for node in range(n)], [False] * n
+        for node in range(1, n):
+            within[node] = holds[node] or within[self.parents[node]]
+        own = {d: [0, 0] for d in (-1, *self.doubts)}  # text directly in it, and how much of that is in articles
+        for node, _, text in self.pieces:
+            if not self.linked[node]:
+                chars = len(text.strip())
+                size[node] += chars
+                own[self.doubt[node]][0] += chars
+                own[self.doubt[node]][1] += chars * within[node]
+        for node in range(n - 1, 0, -1):
+            size[self.parents[node]] += size[node]
+            holds[self.parents[node]] |= holds[node]
+        (known, in_articles), noise = own[-1], set()
+        for d in sorted(self.doubts, key=lambda d: (self.doubts[d] == TALK, not holds[d], -size[d], d)):
+            if self.doubt[self.parents[d]] in noise or size[d] <= self.doubts[d] * (in_articles if holds[d] else known):
+                noise.add(d)
+            else:
+                known += own[d][0]
+                in_articles += own[d][1]
+        return noise
+
+    def _drop(self, roots: set[int]) -> None:
+        """Take out nodes with all they hold."""
+        place, kept = [0], [0]
+        for node in range(1, len(self.tags)):
+            gone = node in roots or place[self.parents[node]] < 0
+            place.append(-1 if gone else len(kept))
+            if not gone:
+                kept.append(node)
+        self.tags, self.linked, self.blocks = ([x[k] for k in kept] for x in (self.tags, self.linked, self.blocks))
+        self.parents = [-1, *(place[self.parents[k]] for k in kept[1:])]
+        self.pieces = [(place[node], block, text) for node, block, text in self.pieces if place[node] >= 0]
 
     def _end_unclosed(self, kinds: set[str]) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
