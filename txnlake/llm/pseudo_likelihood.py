@@ -4,11 +4,15 @@ A small network sees the two words on either side of a masked word and predicts
 it. A document's score is the sum of the log-probabilities of all its words, each
 given its neighbours.
 
-The corpus's own word counts choose the vocabulary and the starting biases; rarer
-words share classes by their ending. Training masks words of every document: each task
-trains a copy of the network on its rows, and the copies are averaged, weighted by
-words seen. What reaches the driver is the vocabulary and one network, whose sizes
-are fixed.
+The network predicts a word's class from its neighbours. The most common words are
+classes of their own, rarer ones share classes by their ending; a word's chance within
+its class is its share of the class's words in the corpus. The vocabulary is every word
+of the corpus: those that occur more than once are listed with their counts, 12 bytes
+each, and any other word counts as seen once.
+
+Training masks words of every document: each task trains a copy of the
+network on its rows, and the copies are averaged, weighted by words seen. What reaches
+the driver is the listed counts and one network, whose size is fixed.
 
 Null texts and texts without words have no words and score 0.
 """
@@ -17,6 +21,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +39,7 @@ CLASSES = EDGE + 1
 WIDTH = 16
 SIDES = (-2, -1, 1, 2)
 MASKED = 8  # training masks one word in so many, at all distances from the start
+REMEMBERED = 500_000  # words that a task looks up only once
 BATCH = 1_024
 RATE = 0.1  # step size, divided by each weight's gradients so far
 CHUNK_CHARS = 1_000_000
@@ -44,7 +51,26 @@ class Vocabulary(dict):
 
     def __missing__(self, word: bytes) -> int:
         found = COMMON + zlib.crc32(word[-3:]) % ENDINGS
-        if len(self) < 500_000:
+        if len(self) < REMEMBERED:
+            self[word] = found
+        return found
+
+
+def word_key(word: bytes) -> int:
+    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+
+
+class WordCounts(dict):
+    """Logarithm of each word's count in the corpus, remembered as words are met."""
+
+    def __init__(self, keys: np.ndarray, logs: np.ndarray):
+        self.keys_sorted, self.logs = keys, logs
+
+    def __missing__(self, word: bytes) -> float:
+        key = word_key(word)
+        at = int(self.keys_sorted.searchsorted(key))
+        found = float(self.logs[at]) if at < len(self.logs) and self.keys_sorted[at] == key else 0.0
+        if len(self) < REMEMBERED:
             self[word] = found
         return found
 
@@ -53,12 +79,11 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_keep).split()
 
 
-def read_classes(vocabulary: Vocabulary, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def read_classes(vocabulary: Vocabulary, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Classes of all words in a row, with two edges before, between and after
     texts, and the number of words of each text."""
     edge, out, sizes = np.full(2, EDGE), [np.full(2, EDGE)], []
-    for text in texts:
-        words = split_words(text)
+    for words in texts:
         sizes.append(len(words))
         out += [np.fromiter(map(vocabulary.__getitem__, words), dtype=np.int64, count=len(words)), edge]
     return np.concatenate(out), np.array(sizes, dtype=np.int64)
@@ -120,20 +145,26 @@ def windows(classes: np.ndarray, every: int = 1, first: int = 0) -> Iterator[tup
 
 
 class LanguageModel:
-    """Vocabulary and network, as sent to the tasks."""
+    """Vocabulary and network, as sent to the tasks. ``counts`` has the words of
+    each class; ``keys``, in order, and ``logs`` list the words that occur more
+    than once."""
 
-    def __init__(self, common: list[bytes], counts: np.ndarray):
+    def __init__(self, common: list[bytes], counts: np.ndarray, keys: np.ndarray, logs: np.ndarray):
         self.common, self.network = common, WindowNetwork(counts)
+        self.class_logs, self.words = np.log(np.maximum(counts, 1)), WordCounts(keys, logs)
 
     def vocabulary(self) -> Vocabulary:
         return Vocabulary({w: i for i, w in enumerate(self.common)})
 
     def score(self, vocabulary: Vocabulary, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of words and summed log-probability of each text."""
-        classes, sizes = read_classes(vocabulary, texts)
-        log = [np.zeros(0), *(self.network.log_chance(near, word) for near, word in windows(classes))]
+        split = [split_words(t) for t in texts]
+        classes, sizes = read_classes(vocabulary, split)
+        log = np.concatenate([np.zeros(0), *(self.network.log_chance(near, word) for near, word in windows(classes))])
+        log += np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), dtype=np.float64, count=len(log))
+        log -= self.class_logs[classes[classes != EDGE]]
         owner = np.repeat(np.arange(len(sizes)), sizes)
-        return sizes, np.bincount(owner, np.concatenate(log), minlength=len(sizes))
+        return sizes, np.bincount(owner, log, minlength=len(sizes))
 
 
 def _word_counts(texts: pa.Array) -> pa.Array:
@@ -146,6 +177,10 @@ def _word_counts(texts: pa.Array) -> pa.Array:
     return pa.array(rows[: len(texts)], pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))
 
 
+def _word_keys(words: pa.Array) -> pa.Array:
+    return pa.array([word_key(w) for w in words.to_pylist()], pa.int64())
+
+
 def fit(docs: DataFrame) -> LanguageModel:
     """Count, then train on, the texts of all ``docs``."""
     spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'word-counts')}/counts"
@@ -153,19 +188,23 @@ def fit(docs: DataFrame) -> LanguageModel:
     counts.write.parquet(path)
     counts = spark.read.parquet(path)
     common = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()]
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    start = np.full(CLASSES, (total - sum(n for _, n in common)) / ENDINGS)
-    start[: COMMON], start[EDGE] = 0, 0
-    start[: len(common)] = [n for _, n in common]
-    model = LanguageModel([w for w, _ in common], start)
-    shared = spark.sparkContext.broadcast(model)
+    start = np.zeros(CLASSES)
+    for r in counts.groupBy((F.crc32(F.expr("substring(word, -3)")) % ENDINGS).alias("ending")).agg(F.sum("n").alias("n")).collect():
+        start[COMMON + r.ending] = r.n
+    for k, (word, n) in enumerate(common):
+        start[k] = n
+        start[Vocabulary()[word]] -= n
+    listed = counts.where("n > 1").select(F.arrow_udf(_word_keys, "long")("word").alias("key"), F.log("n").cast("float").alias("log")).toArrow()
+    keys, logs = (listed[name].to_numpy() for name in ("key", "log"))
+    order = keys.argsort()
+    model = LanguageModel([w for w, _ in common], start, keys[order], logs[order])
+    classes_of_common = dict(model.vocabulary())
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen = shared.value, 0
-        network, vocabulary = WindowNetwork(start), model.vocabulary()
+        network, vocabulary, seen = WindowNetwork(start), Vocabulary(classes_of_common), 0
         for batch in batches:
             for turn, part in enumerate(chunks([t or "" for t in batch["text"].to_pylist()], CHUNK_CHARS)):
-                classes, sizes = read_classes(vocabulary, part)
+                classes, sizes = read_classes(vocabulary, [split_words(t) for t in part])
                 seen += int(sizes.sum())
                 for near, word in windows(classes, MASKED, turn % MASKED):
                     network.train(near, word)
