@@ -10,7 +10,7 @@ its class is its share of the class's words in the corpus. The vocabulary is eve
 of the corpus: those that occur more than once are listed with their counts, 12 bytes
 each, and any other word counts as seen once.
 
-Training masks words of every document: each task trains a copy of the
+Training masks every word of every document in turn: each task trains a copy of the
 network on its rows, and the copies are averaged, weighted by words seen. What reaches
 the driver is the listed counts and one network, whose size is fixed.
 
@@ -38,7 +38,6 @@ EDGE = COMMON + ENDINGS  # stands beyond either end of a text
 CLASSES = EDGE + 1
 WIDTH = 16
 SIDES = (-2, -1, 1, 2)
-MASKED = 8  # training masks one word in so many, at all distances from the start
 REMEMBERED = 500_000  # words that a task looks up only once
 BATCH = 1_024
 RATE = 0.1  # step size, divided by each weight's gradients so far
@@ -136,9 +135,9 @@ class WindowNetwork:
             weights -= RATE * step / np.sqrt(seen)
 
 
-def windows(classes: np.ndarray, every: int = 1, first: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def windows(classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Neighbours of words and the words themselves, in batches."""
-    places = np.flatnonzero(classes != EDGE)[first::every]
+    places = np.flatnonzero(classes != EDGE)
     for i in range(0, len(places), BATCH):
         at = places[i : i + BATCH]
         yield np.stack([classes[at + s] for s in SIDES], axis=1), classes[at]
@@ -203,10 +202,10 @@ def fit(docs: DataFrame) -> LanguageModel:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, vocabulary, seen = WindowNetwork(start), Vocabulary(classes_of_common), 0
         for batch in batches:
-            for turn, part in enumerate(chunks([t or "" for t in batch["text"].to_pylist()], CHUNK_CHARS)):
+            for part in chunks([t or "" for t in batch["text"].to_pylist()], CHUNK_CHARS):
                 classes, sizes = read_classes(vocabulary, [split_words(t) for t in part])
                 seen += int(sizes.sum())
-                for near, word in windows(classes, MASKED, turn % MASKED):
+                for near, word in windows(classes):
                     network.train(near, word)
         if seen:
             weighted = network.parameters().astype(np.float64) * seen
