@@ -2,9 +2,11 @@
 
 A text is the TF-IDF vector of its hashed byte trigrams, over lower-case words
 without ASCII punctuation or digits. Each language has several centroids, found
-by clustering sample texts; the nearest by cosine gives the language. A text
-further from all centroids than any sample text was, by a factor, is rejected,
-unless it is too short to tell.
+by clustering sample texts; the nearest by cosine gives the language. A text is
+rejected if its cosine is far below what sample texts of that language and of
+similar length reach among the others, unless it is too short to tell. Longer
+texts come closer to their centroids, so beginnings of the samples show what to
+expect at each length; a few odd samples do not matter.
 
 Texts that are null or have no letter are ``und`` with score 0 and rejected.
 Ties go to the language that sorts first.
@@ -23,7 +25,8 @@ UNKNOWN = "und"
 SLOTS = 8_192
 SAMPLE = 400  # texts per language that the centroids are fitted on
 CENTROIDS = 4
-REJECT = 0.2  # of the lowest cosine among sample texts
+REJECT = 0.3  # of the cosine that all but ODD of the sample texts reach
+ODD = 0.01
 LEAST = 5  # different trigrams that a text needs to be judged too far from all
 _keep = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -49,13 +52,30 @@ class LanguageModel:
             self.languages += [lang] * len(own)
             found.append(own)
         self.centroids = np.concatenate(found) if found else np.zeros((0, SLOTS), dtype=np.float32)
-        nearest = (vectors @ self.centroids.T).max(axis=1) if found else np.zeros(1)
-        self.floor = REJECT * float(nearest.min())
+        self.floors = {lang: self._floor([t for own, t in samples if own == lang], vectors[names == lang], own) for lang, own in zip(sorted(set(names)), found, strict=True)}
 
     def _vectors(self, counts: np.ndarray) -> np.ndarray:
         v = np.log1p(counts) * self.weights
         return v / np.maximum(np.linalg.norm(v, axis=-1, keepdims=True), 1e-9)
 
+    def _floor(self, texts: list[str], vectors: np.ndarray, centroids: np.ndarray) -> tuple[list[float], list[float]]:
+        """Least cosines by length, as the logarithm of the number of different
+        trigrams. No text is compared with its own share of a centroid."""
+        home = (vectors @ centroids.T).argmax(axis=1)
+        sums = np.array([vectors[home == c].sum(axis=0) for c in range(len(centroids))])
+        reached: dict[int, list[float]] = {}
+        for text, vector, at in zip(texts, vectors, home, strict=True):
+            others = centroids.copy()
+            others[at] = sums[at] - vector if (home == at).sum() > 1 else 0
+            others[at] /= max(np.linalg.norm(others[at]), 1e-9)
+            chars = 20
+            while chars < 2 * len(text):
+                counts = trigram_counts(text[:chars])
+                reached.setdefault(int(np.log2(max(np.count_nonzero(counts), 1))), []).append(float((others @ self._vectors(counts)).max()))
+                chars *= 2
+        octaves = sorted(reached)
+        return [k + 0.5 for k in octaves], [REJECT * float(np.quantile(reached[k], ODD)) for k in octaves]
+
     @staticmethod
     def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
         """Spherical k-means, started from texts far apart."""
@@ -75,7 +95,8 @@ class LanguageModel:
         counts = trigram_counts(text)
         cosines = self.centroids @ self._vectors(counts)
         best = int(cosines.argmax())
-        return self.languages[best], float(np.clip(cosines[best], 0, 1)), bool(cosines[best] < self.floor and np.count_nonzero(counts) >= LEAST)
+        lang, size = self.languages[best], np.count_nonzero(counts)
+        return lang, float(np.clip(cosines[best], 0, 1)), bool(size >= LEAST and cosines[best] < np.interp(np.log2(size), *self.floors[lang]))
 
 
 def fit_languages(labelled: DataFrame, per_language: int = SAMPLE) -> LanguageModel:
