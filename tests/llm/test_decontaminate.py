@@ -4,7 +4,7 @@ import re
 import pytest
 
 from txnlake.llm import decontaminate
-from txnlake.llm.decontaminate import drop_contaminated, find_contamination
+from txnlake.llm.decontaminate import cut_contamination, drop_contaminated, find_contamination
 
 
 def words(text):
@@ -56,3 +56,14 @@ def test_without_items_all_is_clean(spark):
 def test_planted_passages_of_the_corpus(spark, sf001):
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect()]
     compare(spark, [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()], items)
+
+
+def test_passages_are_cut_out_of_long_documents(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 20)
+    passage = " ".join(f"Wörd{i}," for i in range(30))
+    rest = "é other text. " * 500
+    docs = spark.createDataFrame([(1, f"{rest}({passage}) end"), (2, "clean\n text "), (3, None), (4, passage)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, passage), (2, passage.upper().replace("Ö", "ö")), (3, "two words")], "item_id long, text string")
+    got = cut_contamination(docs, benchmark)
+    assert got.columns == docs.columns
+    assert {r.doc_id: r.text for r in got.collect()} == {1: f"{rest}(,) end", 2: "clean\n text ", 3: None, 4: ","}

@@ -15,6 +15,7 @@ Items with the same text and different ids all count.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable
 from itertools import repeat
 
@@ -193,6 +194,32 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return marked.where("not contamination.contaminated").select("_row.*")
 
 
+def _without(text: str | None, spans: list[dict]) -> str | None:
+    """The text without the words of the spans and what stands between them."""
+    if not text or not spans:
+        return text
+    source = text.encode("utf-8", "surrogatepass")
+    words = [m.span() for m in re.finditer(rb"[^ ]+", source.translate(_letters))]
+    kept, at = [], 0
+    for span in spans:
+        kept.append(source[at : max(at, words[span["first"]][0])])
+        at = max(at, words[span["end"] - 1][1])
+    return b"".join([*kept, source[at:]]).decode("utf-8", "surrogatepass")
+
+
+def cut_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` with every hit stretch cut out of ``text``, for documents that
+    are worth keeping without the benchmark passages they quote."""
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([_without(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)], pa.string())
+
+    marked = find_contamination(docs.withColumn("_row", F.struct("*")), benchmark)
+    cleaned = F.col("_row").withField("text", cut("text", "contamination.spans"))
+    return marked.select(cleaned.alias("_row")).select("_row.*")
+
+
 def contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, words shared with benchmark items, and which items,
     to keep test questions out of training data."""
