@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+from txnlake.llm import hot_keys
 from txnlake.llm import prefix_tree as P
 
 SCHEMA = "conv_id long, turns array<struct<turn:long,role:string,text:string>>, depth int, weight string"
@@ -34,11 +35,11 @@ def test_against_all_conversations_for_each_node(spark, monkeypatch):
     monkeypatch.setattr(P, "PIECE", 7)
     draw = random.Random(5)
     # Invented turns; few different ones, so that beginnings repeat.
-    turns = [("user", "a b"), ("user", "a  b"), ("assistant", "c d e"), (None, None), ("", "x" * 50_000), ("usera", " b")]
+    turns = [("user", "a b"), ("user", "a  b"), ("assistant", "c\xa0d e"), (None, None), ("", "x" * 50_000), ("usera", " b")]
     chats = [(c, [(None, *draw.choice(turns[: draw.choice((1, 2, 6))])) for _ in range(draw.randrange(6))]) for c in range(0, 240, 2)]
     chats += [(1001, None), (1003, []), (None, [(1, "user", "a b")]), (-4, [(1, "user", "a b")]), (5, [(t, "user", "again") for t in range(300)])]
-    for hot in (1, 1_000):  # no parent looked up apart, and all of them
-        monkeypatch.setattr(P, "HOT", hot)
+    for share in (1, 1_000):  # no parent looked up apart, and all of them
+        monkeypatch.setattr(hot_keys, "SHARE", share)
         assert found(spark, chats) == want(chats)
 
 

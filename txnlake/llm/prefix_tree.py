@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.llm.hot_keys import join_hot
 from txnlake.session import new_run_dir
 
 PIECE = 4_096  # ids of an end list that are put together at once
-HOT = 1_000  # a parent with more than one in so many of all nodes is looked up apart
 
 PATH = "struct<keys:array<binary>,words:array<long>>"
 SEQUENCE = f"conv_id long, weight long, ends_sha256 string, path {PATH}"
@@ -83,14 +83,9 @@ def _parents(nodes: DataFrame) -> DataFrame:
     """``conv_id``, ``depth`` and the parent's name of every node but the root."""
     own = nodes.where("depth > top").select("conv_id", "depth", F.col("conv_id").alias("parent_conv_id"))
     tops = nodes.where("depth = top and depth > 0").select("conv_id", "depth", "parent")
-    # Each node has one parent, so at most HOT of them can have this many children.
-    children = nodes.where("depth > 0").groupBy("parent").agg(F.count("*").alias("n_children"))
+    children = tops.groupBy("parent").agg(F.count("*").alias("n"))
     named = nodes.select(F.col("key").alias("parent"), F.col("conv_id").alias("parent_conv_id")).join(children, "parent")
-    hot = F.col("n_children") * HOT > nodes.count()
-    near = tops.join(F.broadcast(named.where(hot)), "parent", "left")
-    rest = near.where("parent_conv_id is null").select("conv_id", "depth", "parent").join(named.where(~hot), "parent")
-    columns = ("conv_id", "depth", "parent_conv_id")
-    return own.union(near.where("parent_conv_id is not null").select(*columns)).union(rest.select(*columns))
+    return own.union(join_hot(tops, named, "parent", "n").select("conv_id", "depth", "parent_conv_id"))
 
 
 def prefix_tree(chats: DataFrame) -> DataFrame:
