@@ -9,8 +9,8 @@ place, in the same document or another one.
    once. They are dealt into shards by anchor; each shard sorts the suffixes of its
    texts and takes common prefixes of ``LENGTH`` bytes.
 3. Where one anchor has more contents than a shard holds, they are spread over
-   several. These shards hand over their different windows in order, and a merge
-   finds by binary search which of them other shards have too.
+   several. These shards hand over their different windows in sorted runs, and a
+   merge finds by binary search which of them other shards have too.
 
 All strings are judged on the texts as given. A null text counts as empty. Rows that
 repeat a document, id included, are copies like any others. Offsets count UTF-8
@@ -23,6 +23,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,50 +69,52 @@ def _cut_out(texts: pa.Array, places: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.binary()))
 
 
-FOUND = "row binary, start long, length long, window binary"
-_FOUND = pa.schema({"row": pa.binary(), "start": pa.int64(), "length": pa.int64(), "window": pa.binary()})
+SPANS = "row binary, start long, length long"
+_SPANS = pa.schema({"row": pa.binary(), "start": pa.int64(), "length": pa.int64()})
+_RUN = pa.schema({"run": pa.int64(), "windows": pa.binary(), "rows": pa.list_(pa.binary()), "starts": pa.list_(pa.int64())})
+FOUND = f"{SPANS}, run long, windows binary, rows array<binary>, starts array<long>"
 
 
 def _compare(shard: pa.Table) -> pa.Table:
     """Spans that a shard's texts share. Of anchors that other shards hold too,
-    also a digest of each different window, with its place if it is not settled."""
+    also sorted runs of the different windows, each with its place if that is not
+    settled yet."""
     texts = shard["text"].to_pylist()
-    # No text has a byte of zero after this, so no window reaches into the next one.
+    # Zero separates the texts, which have none after this, so no window reaches into the next one.
     data = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8) + np.uint8(1)
     order, again, first = repeated(data, LENGTH)
     starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
     owner = np.searchsorted(starts, order, side="right") - 1
     inside = order + LENGTH < starts[owner + 1]
     order, again, first, owner = order[inside], again[inside], first[inside], owner[inside]
-    once, spread = shard["n"].to_numpy() == 1, shard["parts"].to_numpy() > 1
+    once, runs = shard["n"].to_numpy() == 1, shard["runs"].to_numpy()
     rows, at = shard["row"].to_pylist(), shard["start"].to_numpy() - starts[:-1]
 
     hits = np.sort(order[again & once[owner]])
     cuts = np.flatnonzero(np.diff(hits, prepend=-2) > 1)
     begin, end = hits[cuts], hits[np.append(cuts[1:] - 1, len(hits) - 1)] if len(hits) else hits
     who = np.searchsorted(starts, begin, side="right") - 1
-    found = [pa.table({
-        "row": pa.array([rows[w] for w in who], pa.binary()), "start": begin + at[who], "length": end - begin + LENGTH,
-        "window": pa.nulls(len(who), pa.binary()),
-    }, _FOUND)]
-
-    shared = np.flatnonzero(first & spread[owner])
-    view, settled = memoryview(data), (again | ~once[owner])[shared]
-    who, order = owner[shared], order[shared]
-    found.append(pa.table({
-        "row": pa.array([None if s else rows[w] for s, w in zip(settled, who, strict=True)], pa.binary()),
-        "start": order + at[who], "length": np.full(len(who), LENGTH),
-        "window": pa.array([hashlib.blake2b(view[p : p + LENGTH], digest_size=16).digest() for p in order.tolist()], pa.binary()),
-    }, _FOUND))
-    return pa.concat_tables(found)
-
-
-def _merge(windows: pa.Table) -> pa.Table:
-    """The windows that more than one shard handed over."""
-    digests = np.array(windows["window"].to_pylist(), dtype="S16")
-    run = np.sort(digests)
-    held = np.searchsorted(run, digests, side="right") - np.searchsorted(run, digests, side="left")
-    return windows.filter(pa.array(held > 1)).select(["row", "start", "length"])
+    spans = pa.table({"row": pa.array([rows[w] for w in who], pa.binary()), "start": begin + at[who], "length": end - begin + LENGTH}, _SPANS)
+
+    shared = np.flatnonzero(first & (runs[owner] > 0))
+    view, settled, who, order = memoryview(data), (again | ~once[owner])[shared], owner[shared], order[shared]
+    windows = np.array([hashlib.blake2b(view[p : p + LENGTH], digest_size=16).digest() for p in order.tolist()], "S16")
+    by = np.argsort(windows)
+    run = windows[by].view(">u4")[::4].astype(np.int64) * int(runs.max(initial=0)) >> 32 if len(by) else np.zeros(0, np.int64)
+    handed = [
+        {"run": r, "windows": windows[part].tobytes(), "rows": [None if settled[i] else rows[who[i]] for i in part], "starts": (order + at[who])[part]}
+        for r, part in ((int(r), by[run == r]) for r in np.unique(run))
+    ]
+    return pa.concat_tables([spans, pa.Table.from_pylist(handed, _RUN)], promote_options="default")
+
+
+def _merge(runs: pa.Table) -> pa.Table:
+    """The windows of one range that more than one shard handed over."""
+    windows = np.frombuffer(b"".join(runs["windows"].to_pylist()), "S16")
+    merged = np.sort(windows)
+    shared = np.searchsorted(merged, windows, side="right") - np.searchsorted(merged, windows, side="left") > 1
+    found = pa.table({"row": pc.list_flatten(runs["rows"]), "start": pc.list_flatten(runs["starts"]), "length": np.full(len(windows), LENGTH)}, _SPANS)
+    return found.filter(pc.and_(pa.array(shared), pc.is_valid(found["row"])))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -132,18 +135,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     parts = F.ceil(F.col("bytes") / (SHARD // 4))
     different = join_hot(contents, keys, "key", "contents").withColumn("parts", parts)
     shard = F.pmod(F.xxhash64("key", F.when(F.col("parts") > 1, F.pmod(F.xxhash64("content"), "parts"))), F.lit(shards))
-    fields = ("start", "length", "n", "parts", "shard")
-    places = different.withColumn("shard", shard).groupBy("row").agg(F.collect_list(F.struct(*fields)).alias("places"))
+    spread = keys.where(parts > 1).agg(F.sum("bytes")).first()[0] or 0
+    runs = F.when(F.col("parts") > 1, spread // MERGE + 1).otherwise(0)
+    fields = ("start", "length", "n", "runs", "shard")
+    places = different.withColumn("shard", shard).withColumn("runs", runs).groupBy("row").agg(F.collect_list(F.struct(*fields)).alias("places"))
     wanted = texts.join(places, "row").select("row", "places", F.arrow_udf(_cut_out, "array<binary>")("text", "places").alias("texts"))
     laid = wanted.select("row", F.inline(F.arrays_zip("places", "texts"))).select("row", *(f"places.{f}" for f in fields), F.col("texts").alias("text"))
     laid.groupBy("shard").applyInArrow(_compare, FOUND).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
 
-    windows = found.where("window is not null")
-    runs = windows.count() // MERGE + 1
-    merged = windows.groupBy(F.pmod(F.xxhash64("window"), F.lit(runs)).alias("run")).applyInArrow(_merge, "row binary, start long, length long")
+    merged = found.where("run is not null").groupBy("run").applyInArrow(_merge, SPANS)
     columns = ("row", "start", "length")
-    return whole.select(*columns).union(found.where("window is null").select(*columns)).union(merged.where("row is not null"))
+    return whole.select(*columns).union(found.where("run is null").select(*columns)).union(merged)
 
 
 def row_id() -> Column:
