@@ -113,24 +113,6 @@ def test_replayed_batch_leaves_no_duplicates(spark, scratch):
     assert got.count() == len(rows) and got.select("seq").distinct().count() == len(rows)
 
 
-def test_velocity_stream_with_watermark_evicts_and_stays_exact_in_order(spark, scratch):
-    from txnlake.streaming.velocity import velocity_stream
-
-    rows = [r for r in _raw_rows() if r[3] < BASE + timedelta(hours=3)]
-    _stage(spark, rows, f"{scratch}/src", 3)
-    stream = raw_file_stream(spark, f"{scratch}/src/*", 1)
-    scored = velocity_stream(I.with_event_time(I.validate(stream)), SI.STREAM_SCHEMA, watermark="1 hour")
-    query = (
-        scored.filter("status = 'valid'").select("seq", "velocity")
-        .writeStream.format("parquet").option("path", f"{scratch}/out")
-        .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    got = {r.seq: r.velocity for r in spark.read.parquet(f"{scratch}/out").collect()}
-    raw = spark.createDataFrame(rows, "seq long, msg_key string, value binary, broker_ts timestamp")
-    assert got == {r.seq: r.velocity for r in I.velocity_10min(raw).collect()}
-
-
 def test_velocity_stream_boundaries(spark, scratch):
     # Made-up records: one user at microseconds 0, 0, 599999999, 600000000, 600000000, 1200000000.
     offsets = [0, 0, 599_999_999, 600_000_000, 600_000_000, 1_200_000_000]
@@ -144,3 +126,37 @@ def test_velocity_stream_boundaries(spark, scratch):
     SG.start_velocity_stream(raw_file_stream(spark, f"{scratch}/src/*", 1), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     got = [r.velocity for r in spark.read.parquet(f"{scratch}/out").orderBy("seq").collect()]
     assert got == [1, 2, 3, 2, 3, 1]
+
+
+def test_hourly_alerts_lose_none(spark, scratch):
+    # Made-up bursts of payments: one in time, one that arrives hours after its own hour had closed.
+    rows = []
+
+    def burst(user, at, arrival):
+        for i in range(9):
+            payload = {"event_id": f"{user}-{i}", "user_id": user, "amount": 1.0, "device_type": "web", "country": "USA",
+                       "timestamp": (at + timedelta(seconds=i)).strftime("%Y-%m-%dT%H:%M:%S")}
+            rows.append((len(rows) + 1, None, bytearray(json.dumps(payload).encode()), arrival))
+
+    for user, at, arrival in (("a", 0, 0), ("b", 5, 5), ("late", 0, 6), ("c", 6, 6)):
+        burst(user, BASE + timedelta(hours=at), BASE + timedelta(hours=arrival))
+    _stage(spark, rows, f"{scratch}/src", 4)
+    SG.start_hourly_alerts_stream(raw_file_stream(spark, f"{scratch}/src/*", 1), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = {((r.window_start - BASE.replace(tzinfo=None)).total_seconds() / 3600, r.alerts, r.late_alerts, r.closed) for r in SG.read_hourly_alerts(spark, f"{scratch}/out").collect()}
+    assert got == {(0.0, 4, 4, True), (5.0, 4, 0, False), (6.0, 4, 0, False)}
+
+
+def test_state_written_follows_the_events(spark, scratch):
+    # Made-up payments of many users within an hour, then one more payment.
+    rows = []
+    for i in range(401):
+        payload = {"event_id": f"e{i}", "user_id": f"u{i % 400}", "amount": 1.0, "device_type": "web", "country": "USA",
+                   "timestamp": (BASE + timedelta(seconds=i)).strftime("%Y-%m-%dT%H:%M:%S")}
+        rows.append((i + 1, None, bytearray(json.dumps(payload).encode()), BASE))
+    _stage(spark, rows[:400], f"{scratch}/src/a", 1)
+    _stage(spark, rows[400:], f"{scratch}/src/b", 1)
+    query = SG.start_velocity_stream(raw_file_stream(spark, f"{scratch}/src/*/*", 1), f"{scratch}/out", f"{scratch}/ck")
+    query.awaitTermination()
+    written = [p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.numInputRows]
+    assert sorted(written)[0] <= 3 < 400 <= sorted(written)[1]
+    assert spark.read.parquet(f"{scratch}/out").where("seq = 401").first().velocity == 2

@@ -20,7 +20,8 @@ from txnlake.functions import scoring as S
 from txnlake.functions.timeparse import date_parts, utc_date
 from txnlake.plans import ingest as I
 from txnlake.session import read_if_present
-from txnlake.streaming.velocity import USER_GROUPS, velocity_stream
+from txnlake.streaming.start import start
+from txnlake.streaming.velocity import velocity_stream
 
 STREAM_SCHEMA = (
     "seq bigint, status string, reasons array<string>, value binary, broker_ts timestamp, "
@@ -36,13 +37,14 @@ ENRICHED_JSON_SCHEMA = (
 DEAD_LETTER_SCHEMA = "seq bigint, status string, payload binary, reasons array<string>, batch bigint"
 
 
-def scored_stream(raw: DataFrame, watermark: str | None = None, user_groups: int = USER_GROUPS) -> DataFrame:
-    """Every raw record with status, reasons and, for valid ones, velocity.
+def scored_stream(raw: DataFrame, **velocity: float) -> DataFrame:
+    """Every raw record with status, reasons and, for valid ones, velocity;
+    ``velocity`` takes the settings of :func:`velocity_stream`.
 
     ``processed_at`` is the micro-batch's own time, which the checkpoint
     records: a replay on a later day gets the same one, and so the same folder."""
     validated = I.with_event_time(I.validate(raw))
-    scored = velocity_stream(validated, STREAM_SCHEMA, watermark=watermark, user_groups=user_groups)
+    scored = velocity_stream(validated, STREAM_SCHEMA, **velocity)
     return scored.withColumn("processed_at", F.current_timestamp())
 
 
@@ -134,10 +136,9 @@ def start_stream_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
     partition_time: str = "processing",
-    watermark: str | None = None,
     alert_threshold: float = S.ALERT_THRESHOLD,
     velocity_threshold: int = S.VELOCITY_THRESHOLD,
-    user_groups: int = USER_GROUPS,
+    **velocity: float,
 ) -> StreamingQuery:
     """Start the ingest query over a raw record stream."""
 
@@ -145,12 +146,11 @@ def start_stream_ingest(
         write_ingest_batch(df, batch_id, out_dir, partition_time, alert_threshold, velocity_threshold)
 
     writer = (
-        scored_stream(raw, watermark, user_groups)
+        scored_stream(raw, **velocity)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start(raw.sparkSession, writer, available_now)
 
 
 def read_ingest_health(spark: SparkSession, out_dir: str) -> DataFrame:

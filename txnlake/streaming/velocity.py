@@ -1,120 +1,101 @@
-"""Ten-minute velocity on a stream with per-key state.
-
-Window functions are not available on streams and time windows emit per
-window, not per event, so the count is kept in keyed state with
-``applyInPandasWithState``.
-
-State is keyed by (time bucket, group of users): each valid event goes to its
-own bucket and, when it lies within the window of the next bucket's start, also
-to that bucket as context only. An event therefore finds every earlier-arrived
-event of its trailing window in its own key's state, a very active user spreads
-over many buckets, and each key's state holds at most one bucket plus one window
-of its users' event times. Users share keys because calling Python costs far
-more per key than per user.
-
-Rows of a key are processed in arrival (``seq``) order. A late event counts
-the retained events of its own window; output already emitted is never
-revised. Invalid records pass through in batches, under keys of their own, and
-never touch state. With a watermark, a key's state is dropped once event time has moved
-past the end of the following bucket.
+"""Ten-minute velocity on a stream with map state.
+
+Window functions are not available on streams, so the times of earlier events are
+kept in state, one entry for each user and ten-minute slot. A micro-batch reads and
+writes only the slots that its own events touch.
+
+Events are dealt into ``user_groups`` keys by user and hour, so a very active user
+spreads over as many keys as it has hours in a replay or a catch-up. An event near
+the end of an hour also goes to the next hour's key, as context only; every event
+then finds its whole window under its own key.
+
+Rows of a key are processed in arrival (``seq``) order. A late event counts the
+events of its own window that are still remembered; output already emitted is never
+revised. A slot is forgotten some days after its last event arrived, whatever the
+event times are, and no record is ever dropped for being late. Rejected records pass
+through under keys of their own and never touch state.
 """
 
 from __future__ import annotations
 
-import bisect
 import sys
+from array import array
+from bisect import bisect_right, insort
+from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from txnlake.functions.timeparse import micros
-from txnlake.operators.velocity import DEFAULT_BUCKET_US, DEFAULT_WINDOW_US, floor_div
+from txnlake.operators.velocity import DEFAULT_BUCKET_US, DEFAULT_WINDOW_US, in_buckets
 
-# Ship this module's functions to Python workers by value, so executors need
+# Ship this module's classes to Python workers by value, so executors need
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# State per key: a hash of the user and the event time of each event seen,
-# sorted, as little-endian int64 bytes (cheap to pickle and restore however many
-# a key holds).
-STATE_SCHEMA = "users binary, times binary"
 USER_GROUPS = 16
+REMEMBER_DAYS = 7
 
 
-def _trailing_counts(state_times: np.ndarray, times: np.ndarray, window_us: int) -> np.ndarray:
-    """For rows in arrival order, count state times and earlier rows (and the
-    row itself) within (t - window, t]."""
-    lo = times - window_us
-    in_state = np.searchsorted(state_times, times, "right") - np.searchsorted(state_times, lo, "right")
-    n = len(times)
-    if n == 0 or np.all(times[1:] >= times[:-1]):
-        seen = np.arange(1, n + 1) - np.searchsorted(times, lo, "right")
-    else:
-        seen = np.empty(n, dtype=np.int64)
-        ordered: list[int] = []
-        for i, t in enumerate(times.tolist()):
-            bisect.insort(ordered, t)
-            seen[i] = bisect.bisect_right(ordered, t) - bisect.bisect_right(ordered, t - window_us)
-    return in_state + seen
+class TrailingCounts(StatefulProcessor):
+    """Adds to each row how many events of its user lie in the window that ends
+    with it, itself included.
 
+    Rows come as few columns, because each one costs: ``seq`` (negative for
+    context), the packed pass-through ``row``, the hashed ``user``, the event
+    time ``at`` and the slot ``slot``, numbered without gaps within an hour and
+    its context. Their names must not start with an underscore to get here."""
 
-# Pass-through columns cross into Python packed as one JSON string; timestamps
-# keep their microseconds.
-_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    def __init__(self, window_us: int, remember_days: float | None):
+        self.window_us = window_us
+        self.ttl_ms = None if remember_days is None else int(remember_days * 86_400_000)
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.slots = handle.getMapState("slots", "user bigint, slot bigint", "times binary", self.ttl_ms)
 
-def _user_counts(
-    held_users: np.ndarray, held_times: np.ndarray, users: np.ndarray, times: np.ndarray, seqs: np.ndarray, window_us: int
-) -> np.ndarray:
-    """``_trailing_counts`` of each user's own rows and state."""
-    counts = np.empty(len(times), dtype=np.int64)
-    order = np.lexsort((seqs, users))
-    starts = np.flatnonzero(np.append(True, np.diff(users[order]) != 0))
-    present = users[order[starts]]
-    first, last = (np.searchsorted(held_users, present, side).tolist() for side in ("left", "right"))
-    for rows, lo, hi in zip(np.split(order, starts[1:]), first, last, strict=True):
-        counts[rows] = 1 if lo == hi and len(rows) == 1 else _trailing_counts(held_times[lo:hi], times[rows], window_us)
-    return counts
-
-
-def _velocity_fn(window_us: int, bucket_us: int, evict: bool):
-    """The per-key state function.
-
-    Each key is ``"<bucket>|<group>"``, or a bare number for rejected records.
-    The serializer's cost grows with the number of columns, so rows arrive as
-    few: ``_seq`` (negative for context copies), the packed pass-through
-    ``_row``, the event time ``_us``, the hashed ``_user`` and the key. The frame
-    goes back with ``velocity`` added."""
-
-    def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        bucket_text, sep, _ = key[0].partition("|")
-        if not sep:
-            for pdf in pdfs:
-                pdf["velocity"] = pd.array([None] * len(pdf), dtype="Int64")
-                yield pdf
+    def _held(self, slot: tuple[int, int]) -> array:
+        times = array("q")
+        if (found := self.slots.getValue(slot)) is not None:
+            times.frombytes(bytes(found[0]))
+        return times
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        if key[0] < 0:  # rejected records
+            for frame in rows:
+                yield self._output(frame, [None] * len(frame))
             return
-        frames = list(pdfs)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        signed, users, times = (pdf[c].to_numpy(dtype=np.int64) for c in ("_seq", "_user", "_us"))
-        own = signed >= 0
-        held_users, held_times = (np.frombuffer(x, dtype="<i8") for x in (state.get if state.exists else (b"", b"")))
-        counts = _user_counts(held_users, held_times, users, times, np.where(own, signed, -signed - 1), window_us)
-        all_users, all_times = np.concatenate([held_users, users]), np.concatenate([held_times, times])
-        order = np.lexsort((all_times, all_users))
-        state.update((all_users[order].astype("<i8").tobytes(), all_times[order].astype("<i8").tobytes()))
-        if evict:
-            state.setTimeoutTimestamp(int((int(bucket_text) + 2) * bucket_us // 1000))
-        pdf["velocity"] = counts
-        yield pdf if own.all() else pdf[own]
-
-    return fn
+        frame = pd.concat(list(rows), ignore_index=True)
+        frame = frame.iloc[frame["seq"].where(frame["seq"] >= 0, -frame["seq"] - 1).argsort()]
+        held: dict[tuple[int, int], array] = {}
+        touched, counts = set(), []
+        for user, slot, at in zip(frame["user"].tolist(), frame["slot"].tolist(), frame["at"].tolist(), strict=True):
+            own, before = (user, slot), (user, slot - 1)
+            for s in (own, before):
+                if s not in held:
+                    held[s] = self._held(s)
+            start = at - self.window_us
+            insort(held[own], at)
+            counts.append(bisect_right(held[own], at) - bisect_right(held[own], start) + len(held[before]) - bisect_right(held[before], start))
+            touched.add(own)
+        for slot in touched:
+            self.slots.updateValue(slot, (held[slot].tobytes(),))
+        yield self._output(frame, counts)
+
+    @staticmethod
+    def _output(frame: pd.DataFrame, counts: list[int | None]) -> pd.DataFrame:
+        out = pd.DataFrame({"seq": frame["seq"].to_numpy(), "row": frame["row"].to_numpy(), "velocity": pd.array(counts, dtype="Int64")})
+        return out[out["seq"] >= 0]
+
+    def close(self) -> None:
+        pass
+
+
+# Pass-through columns cross into Python packed as one JSON string; timestamps
+# keep their microseconds.
+_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def velocity_stream(
@@ -122,68 +103,41 @@ def velocity_stream(
     output_schema: str,
     window_us: int = DEFAULT_WINDOW_US,
     bucket_us: int = DEFAULT_BUCKET_US,
-    watermark: str | None = None,
+    remember_days: float | None = REMEMBER_DAYS,
     user_groups: int = USER_GROUPS,
 ) -> DataFrame:
     """Add ``velocity`` to a validated record stream (columns ``seq``,
     ``status``, ``user_id``, ``event_time`` and the pass-through columns of
     ``output_schema`` minus ``velocity``). Invalid rows get null velocity.
 
-    ``watermark`` (e.g. ``"3 days"``) lets state of old buckets expire, at the
-    price of dropping events that arrive behind it; by default nothing is
-    dropped and no state expires. Users are dealt into ``user_groups`` per bucket,
-    about as many as there are cores; the number must stay the same for as long
-    as a checkpoint is used.
+    ``remember_days`` bounds the state: an event that comes later than that after
+    its neighbours no longer counts them, but is put out like any other. None
+    keeps all. ``user_groups`` is about the number of cores; it and the window must
+    stay the same for as long as a checkpoint is used. The query has to run on a
+    state store with map state; :func:`txnlake.streaming.start.start` sees to it.
     """
     out_cols = [f.split()[0] for f in output_schema.split(",")]
-    valid = F.col("status") == "valid"
-    us = micros(F.col("event_time"))
-    bucket = floor_div(us, bucket_us)
-    near_next = us >= (bucket + 1) * F.lit(bucket_us) - F.lit(window_us)
-    routes = F.when(
-        valid & near_next,
-        F.array(
-            F.struct(bucket.alias("b"), F.lit(True).alias("own")),
-            F.struct((bucket + 1).alias("b"), F.lit(False).alias("own")),
-        ),
-    ).when(valid, F.array(F.struct(bucket.alias("b"), F.lit(True).alias("own")))).otherwise(
-        F.array(
-            F.struct(F.pmod(F.col("seq"), F.lit(user_groups)).alias("b"), F.lit(True).alias("own"))
-        )
-    )
-    staged = validated
-    if watermark:
-        staged = staged.withWatermark("event_time", watermark)
     fields = [f.strip() for f in output_schema.split(",") if f.split()[0] not in ("velocity", "seq")]
-    packed_schema = ", ".join(fields)
     packed = F.to_json(F.struct(*[F.col(f.split()[0]) for f in fields]), {"timestampFormat": _TS_FORMAT})
-    own = F.col("_r.own")
+    valid = F.col("status") == "valid"
+    hourly = in_buckets(validated.withColumn("_us", F.when(valid, micros(F.col("event_time"))).otherwise(0)), "_us", window_us, bucket_us)
+    own = F.col("_bucket") == F.col("_own_bucket")
     user = F.xxhash64("user_id")
-    key = F.when(
-        valid, F.concat(F.col("_r.b").cast("string"), F.lit("|"), F.pmod(user, F.lit(user_groups)).cast("string"))
-    ).otherwise(F.col("_r.b").cast("string"))
-    keyed = (
-        staged.withColumn("_us", us)
-        .withColumn("_r", F.explode(routes))
-        .select(
-            F.when(own, F.col("seq")).otherwise(-F.col("seq") - 1).alias("_seq"),
-            F.when(own, packed).alias("_row"),
-            "_us",
-            user.alias("_user"),
-            key.alias("_k"),
-            *([F.col("event_time").alias("_wm")] if watermark else []),
-        )
+    slots = -(-bucket_us // window_us) + 1  # in an hour, and one of context before it
+    since = F.col("_us") - F.col("_bucket") * F.lit(bucket_us) + F.lit(window_us)
+    keyed = hourly.select(
+        F.when(own, F.col("seq")).otherwise(-F.col("seq") - 1).alias("seq"),
+        F.when(own, packed).alias("row"),
+        user.alias("user"),
+        F.col("_us").alias("at"),
+        (F.col("_bucket") * slots + F.floor(since / F.lit(window_us))).alias("slot"),
+        F.when(valid, F.pmod(F.xxhash64("user_id", "_bucket"), F.lit(user_groups)))
+        .otherwise(-1 - F.pmod(F.col("seq"), F.lit(user_groups))).cast("long").alias("key"),
     )
-    timeout = GroupStateTimeout.EventTimeTimeout if watermark else GroupStateTimeout.NoTimeout
-    wm = ", _wm timestamp" if watermark else ""
-    scored = keyed.groupBy("_k").applyInPandasWithState(
-        _velocity_fn(window_us, bucket_us, bool(watermark)),
-        f"_seq bigint, _row string, _us bigint, _user bigint, _k string{wm}, velocity bigint",
-        STATE_SCHEMA,
-        "append",
-        timeout,
+    scored = keyed.groupBy("key").transformWithStateInPandas(
+        TrailingCounts(window_us, remember_days), "seq bigint, row string, velocity bigint", "append", "processingTime"
     )
-    row = F.from_json("_row", packed_schema, {"timestampFormat": _TS_FORMAT})
-    return scored.select(F.col("_seq").alias("seq"), row.alias("_r"), "velocity").select(
+    row = F.from_json("row", ", ".join(fields), {"timestampFormat": _TS_FORMAT})
+    return scored.select("seq", row.alias("_r"), "velocity").select(
         *[F.col(c) if c in ("seq", "velocity") else F.col(f"_r.{c}").alias(c) for c in out_cols]
     )
