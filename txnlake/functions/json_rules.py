@@ -145,11 +145,15 @@ def raw_event_checks(parsed: Column, obj: Column, country_max: int | None = COUN
     }
 
 
+_PYTHON_JSON = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+
 def parse_object_fields(text: Column, fields: tuple[str, ...]) -> Column:
     """Parse ``text`` as one JSON object into a struct of variant fields.
 
     Unlike ``try_parse_json`` this accepts NaN and Infinity, as files written by
-    Python's JSON encoder contain them. Returns a struct with ``ok`` (text is
+    Python's JSON encoder contain them, but no other spelling of either and no
+    single quotes. Returns a struct with ``ok`` (text is
     exactly one JSON object) and ``v`` (the fields as variants, null when
     absent).
     """
@@ -158,9 +162,12 @@ def parse_object_fields(text: Column, fields: tuple[str, ...]) -> Column:
     parsed = F.from_json(
         F.concat(F.lit('{"v":'), text, F.lit("}")),
         schema,
-        {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowNonNumericNumbers": "true"},
+        {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", **_PYTHON_JSON},
     )
     # Text after the object can still close the first wrapping, but not this one as well.
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_none:int>>", {"allowNonNumericNumbers": "true"})
-    ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & parsed["v"].isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_none:int>>", _PYTHON_JSON)
+    # The parser also takes INF and +Infinity. Few texts have such letters at all, and fewer outside their strings.
+    bare = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', "")
+    misspelt = F.when(text.contains("INF") | text.contains("+Inf"), bare.rlike(r"INF|\+Inf")).otherwise(F.lit(False))
+    ok = ~misspelt & parsed.isNotNull() & parsed["_corrupt"].isNull() & parsed["v"].isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
     return F.struct(ok.alias("ok"), parsed["v"].alias("v"))

@@ -14,7 +14,17 @@ _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def normalize_score_requests(requests: DataFrame) -> DataFrame:
+def first_of_retries(requests: DataFrame, retry_window: str = "1 day") -> DataFrame:
+    """One row per request id. On a stream, an id is remembered for
+    ``retry_window`` after it came. The clock runs on arrival, so no request is
+    ever late and none is dropped but a retry."""
+    if not requests.isStreaming:
+        return requests.dropDuplicates(["request_id"])
+    arrived = requests.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", retry_window)
+    return arrived.dropDuplicatesWithinWatermark(["request_id"]).drop("_arrived")
+
+
+def normalize_score_requests(requests: DataFrame, retry_window: str = "1 day") -> DataFrame:
     """Parse request bodies into typed fields.
 
     Accepted: a JSON object whose user_id, device_type and country are JSON
@@ -24,7 +34,7 @@ def normalize_score_requests(requests: DataFrame) -> DataFrame:
     Rejected rows keep only the request id.
     """
     parsed = J.parse_object_fields(F.col("body"), REQUEST_FIELDS)
-    staged = requests.select("request_id", "body").dropDuplicates(["request_id"]).withColumn("_p", parsed)
+    staged = first_of_retries(requests.select("request_id", "body"), retry_window).withColumn("_p", parsed)
     ok = F.col("_p.ok")
     v = F.col("_p.v")
 
