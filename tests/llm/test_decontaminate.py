@@ -21,7 +21,7 @@ def brute(text, items):
         for i in range(len(doc) - n + 1):
             if n and tuple(doc[i : i + n]) in grams:
                 hit |= set(range(i, i + n))
-                found.add(str(item_id))
+                found |= {str(item_id)} - {"None"}
     return len(doc), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(doc)
 
 
@@ -67,3 +67,8 @@ def test_passages_are_cut_out_of_long_documents(spark, monkeypatch):
     got = cut_contamination(docs, benchmark)
     assert got.columns == docs.columns
     assert {r.doc_id: r.text for r in got.collect()} == {1: f"{rest}(,) end", 2: "clean\n text ", 3: None, 4: ","}
+
+
+def test_items_without_an_id_still_hit(spark):
+    quoted = " ".join(f"w{i}" for i in range(20))
+    compare(spark, [quoted, "before " + quoted, "w1 w2", "short one"], [(None, quoted), (None, "short one"), (None, None), (7, "w1 w2")])

@@ -9,7 +9,8 @@ shorter, are contamination.
 The benchmark is small beside the corpus but has no fixed size, so it is dealt
 into blocks of a bounded number of words, each with an automaton of its own. A
 null text has no words and is clean; so is everything if there are no items.
-Items with the same text and different ids all count.
+Items with the same text and different ids all count. An item without an id hits
+words like any other, but is not among the items found.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ class SuffixAutomaton:
     """Every stretch of words of the items, with the items that each stretch of
     ``window`` words, or whole shorter item, occurs in."""
 
-    def __init__(self, items: Iterable[tuple[str, list[bytes]]], window: int = WINDOW):
+    def __init__(self, items: Iterable[tuple[str | None, list[bytes]]], window: int = WINDOW):
         self.window, self.numbers = window, {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.longest = [-1], [0]
@@ -148,7 +149,7 @@ def _scanner(spark: SparkSession, items: list[tuple[str, str]]):
         for text in texts:
             words = words_of(text.as_py())
             spans, found = _built[key].scan(words)
-            rows.append({"n_words": len(words), "spans": [{"first": a, "end": b} for a, b in spans], "items": sorted(found)})
+            rows.append({"n_words": len(words), "spans": [{"first": a, "end": b} for a, b in spans], "items": sorted(found - {None})})
         span = pa.struct([("first", pa.int32()), ("end", pa.int32())])
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.string()))]))
 
@@ -172,13 +173,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     enough to count as contaminated (``contaminated``). A column of that name
     in ``docs`` is replaced."""
     spark = docs.sparkSession
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     total = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     blocks = total // BLOCK_WORDS + 1
     found = []
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        rows = sorted({(r.item_id, r.text) for r in block.toLocalIterator()})
+        rows = sorted({(r.item_id, r.text) for r in block.toLocalIterator()}, key=lambda item: (item[0] is None, item[0] or "", item[1]))
         found.append(_scanner(spark, rows)("text"))
     docs = docs.withColumn("contamination", F.array(*found))
     all_of = F.col("contamination")
