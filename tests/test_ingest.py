@@ -169,3 +169,16 @@ def test_amount_quantiles_are_amounts_that_occur(spark, sf001):
         want[key] = (len(amounts), *picks, amounts[-1])
     got = {(r.country, r.device_type): tuple(r)[2:] for r in I.amount_distribution_job(spark, sf001).collect()}
     assert got == want
+
+
+def test_threshold_and_window_of_a_deployment(spark, sf0001):
+    raw = I.raw_events(spark, sf0001)
+    hour = 60 * 60 * 1_000_000
+    got = {r.seq: r for r in I.enrich_events(raw, velocity_threshold=2, window_us=hour).collect()}
+    times = {}
+    for r in sorted(got.values(), key=lambda r: (r.event_time, r.seq)):
+        seen = times.setdefault(r.user_id, [])
+        seen.append(r.event_time.timestamp())
+        assert r.velocity == sum(t > seen[-1] - 3_600 for t in seen)
+        assert (r.fraud_score == 0.9) == (r.velocity > 2)
+        assert r.velocity <= 2 or r.fraud_reason == f"High velocity: {r.velocity} transactions in 60m"

@@ -34,7 +34,7 @@ def rule_fraud_score(
     amount: Column,
     velocity: Column,
     threshold: int = VELOCITY_THRESHOLD,
-    window_minutes: int = WINDOW_MINUTES,
+    window_minutes: float = WINDOW_MINUTES,
 ) -> tuple[Column, Column]:
     """(fraud_score, fraud_reason): 0.9 above the velocity threshold, else the
     amount times 0.001 capped at 0.5."""
@@ -43,7 +43,7 @@ def rule_fraud_score(
     score = F.when(high, F.lit(VELOCITY_SCORE)).otherwise(by_amount)
     reason = F.when(
         high,
-        F.format_string(f"High velocity: %d transactions in {window_minutes}m", velocity),
+        F.format_string(f"High velocity: %d transactions in {window_minutes:g}m", velocity),
     ).otherwise(F.lit("Amount-based scoring"))
     return score, reason
 

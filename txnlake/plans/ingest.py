@@ -115,21 +115,26 @@ def valid_events(raw: DataFrame, country_max: int | None = J.COUNTRY_MAX_CHARS)
     )
 
 
-def with_velocity(valid: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """Add ``velocity``: the user's events in the trailing ten minutes."""
+def with_velocity(valid: DataFrame, bucket_us: int = DEFAULT_BUCKET_US, window_us: int = WINDOW_US) -> DataFrame:
+    """Add ``velocity``: the user's events in the trailing window."""
     timed = valid.withColumn("_us", micros(F.col("event_time")))
-    return trailing_count(timed, "user_id", "_us", "seq", WINDOW_US, bucket_us).drop("_us")
+    return trailing_count(timed, "user_id", "_us", "seq", window_us, max(bucket_us, window_us)).drop("_us")
 
 
 def velocity_10min(raw: DataFrame) -> DataFrame:
     return with_velocity(valid_events(raw)).select("seq", "user_id", "event_time", "velocity")
 
 
-def enrich(raw: DataFrame, processed_at=None) -> DataFrame:
+def enrich(
+    raw: DataFrame, processed_at=None, velocity_threshold: int = S.VELOCITY_THRESHOLD, window_us: int = WINDOW_US
+) -> DataFrame:
     """Valid events with velocity, rule score and reason, risk label and the
-    high-value flag. ``processed_at`` defaults to the query's current time."""
-    scored = with_velocity(valid_events(raw))
-    score, reason = S.rule_fraud_score(F.col("amount"), F.col("velocity"))
+    high-value flag. ``processed_at`` defaults to the query's current time.
+
+    Threshold and window are those of the deployment; the functions below pass
+    them on as ``rules``, and the streams take the same two."""
+    scored = with_velocity(valid_events(raw), window_us=window_us)
+    score, reason = S.rule_fraud_score(F.col("amount"), F.col("velocity"), velocity_threshold, window_us / 60_000_000)
     stamp = F.current_timestamp() if processed_at is None else F.lit(processed_at).cast("timestamp")
     return scored.select(
         "seq",
@@ -154,12 +159,12 @@ ENRICHED_COLUMNS = (
 )
 
 
-def enrich_events(raw: DataFrame) -> DataFrame:
-    return enrich(raw).select(*ENRICHED_COLUMNS)
+def enrich_events(raw: DataFrame, **rules: int) -> DataFrame:
+    return enrich(raw, **rules).select(*ENRICHED_COLUMNS)
 
 
-def rule_fraud_score(raw: DataFrame) -> DataFrame:
-    return enrich(raw).select("seq", "velocity", "fraud_score", "fraud_reason")
+def rule_fraud_score(raw: DataFrame, **rules: int) -> DataFrame:
+    return enrich(raw, **rules).select("seq", "velocity", "fraud_score", "fraud_reason")
 
 
 def blended_fraud_score(raw: DataFrame) -> DataFrame:
@@ -167,9 +172,9 @@ def blended_fraud_score(raw: DataFrame) -> DataFrame:
     return v.select("seq", S.blended_fraud_score(F.col("amount"), F.col("velocity")).alias("blended_score"))
 
 
-def fraud_alerts(raw: DataFrame, threshold: float = S.ALERT_THRESHOLD) -> DataFrame:
+def fraud_alerts(raw: DataFrame, threshold: float = S.ALERT_THRESHOLD, **rules: int) -> DataFrame:
     return (
-        enrich(raw)
+        enrich(raw, **rules)
         .filter(F.col("fraud_score") >= F.lit(threshold))
         .select("seq", "event_id", "user_id", "velocity", "fraud_score")
     )
@@ -247,15 +252,15 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
-def unique_enriched(raw: DataFrame) -> DataFrame:
+def unique_enriched(raw: DataFrame, **rules: int) -> DataFrame:
     """Enriched events kept once per event id (first arrival); velocity still
     counts every valid copy."""
-    return keep_one(enrich(raw), "event_id", "seq", "first")
+    return keep_one(enrich(raw, **rules), "event_id", "seq", "first")
 
 
-def raw_to_gold(raw: DataFrame) -> DataFrame:
+def raw_to_gold(raw: DataFrame, **rules: int) -> DataFrame:
     """Per country: money, events, mean fraud score and high-value payments."""
-    return unique_enriched(raw).groupBy("country").agg(
+    return unique_enriched(raw, **rules).groupBy("country").agg(
         F.sum("amount").alias("total_amount"),
         F.count("event_id").alias("transaction_count"),
         F.avg("fraud_score").alias("avg_risk_score"),

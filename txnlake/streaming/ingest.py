@@ -48,9 +48,9 @@ def scored_stream(raw: DataFrame, **velocity: float) -> DataFrame:
     return scored.withColumn("processed_at", F.current_timestamp())
 
 
-def enrich_scored(rows: DataFrame, velocity_threshold: int = S.VELOCITY_THRESHOLD) -> DataFrame:
+def enrich_scored(rows: DataFrame, velocity_threshold: int = S.VELOCITY_THRESHOLD, window_us: int = I.WINDOW_US) -> DataFrame:
     """Valid rows of :func:`scored_stream` with the rule score and risk fields."""
-    score, reason = S.rule_fraud_score(F.col("amount"), F.col("velocity"), velocity_threshold)
+    score, reason = S.rule_fraud_score(F.col("amount"), F.col("velocity"), velocity_threshold, window_us / 60_000_000)
     return rows.filter(F.col("status") == "valid").select(
         "seq", "event_id", "user_id", "amount", "device_type", "country", "timestamp", "event_time",
         "velocity",
@@ -102,13 +102,14 @@ def health_counts(batch: DataFrame, velocity_threshold: int, alert_threshold: fl
 def write_ingest_batch(
     batch: DataFrame, batch_id: int, out_dir: str, partition_time: str = "processing",
     alert_threshold: float = S.ALERT_THRESHOLD, velocity_threshold: int = S.VELOCITY_THRESHOLD,
+    window_us: int = I.WINDOW_US,
 ) -> None:
     """Write one micro-batch to ``enriched``, ``fraud_alerts`` and ``dlq``, its
     counts to ``health``, and its duration and lag to ``timing``."""
     batch, began = batch.persist(), time.monotonic()
     number = F.lit(batch_id).cast("long").alias("batch")
     try:
-        enriched = enrich_scored(batch, velocity_threshold)
+        enriched = enrich_scored(batch, velocity_threshold, window_us)
         stamp = {"processing": "processed_at", "event": "event_time"}[partition_time]
         year, month, day = date_parts(utc_date(F.col(stamp)))
         enriched = enriched.withColumns(
@@ -143,7 +144,7 @@ def start_stream_ingest(
     """Start the ingest query over a raw record stream."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        write_ingest_batch(df, batch_id, out_dir, partition_time, alert_threshold, velocity_threshold)
+        write_ingest_batch(df, batch_id, out_dir, partition_time, alert_threshold, velocity_threshold, velocity.get("window_us", I.WINDOW_US))
 
     writer = (
         scored_stream(raw, **velocity)
