@@ -87,9 +87,11 @@ def test_object_names_arrive_unchanged(spark, scratch):
     assert sorted(r.path for r in good.collect()) == sorted(names) and bad.count() == 1
 
 
-def test_arrival_numbers_differ_across_partitions(spark):
-    df = spark.range(3).crossJoin(spark.range(4).toDF("o")).select(kafka_seq(F.col("id"), F.col("o")).alias("s"))
-    assert df.distinct().count() == 12
+def test_arrival_numbers_follow_time_across_partitions(spark):
+    rows = [(p, offset, dt.datetime(2026, 4, 1, 12, 0, 0, 1_000 * ms)) for ms, p, offset in ((0, 1_000, 9), (0, 3, 2**40), (0, 3, 2**40 + 1), (1, 0, 0), (2, 7, 5))]
+    df = spark.createDataFrame(rows, "p int, o long, t timestamp").select("t", kafka_seq(F.col("p"), F.col("o"), F.col("t")).alias("s"))
+    got = [(r.s, r.t) for r in df.collect()]
+    assert len({s for s, _ in got}) == 5 and [t for _, t in sorted(got)] == sorted(t for _, t in got) and min(got)[0] > 0
 
 
 def test_report_names_classes_without_rows(spark):

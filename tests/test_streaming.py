@@ -10,6 +10,7 @@ from txnlake.plans import ingest as I
 from txnlake.streaming import gold as SG
 from txnlake.streaming import ingest as SI
 from txnlake.streaming import lag as SL
+from txnlake.streaming import worklist as SW
 from txnlake.streaming.sources import raw_file_stream, table_stream
 
 BASE = datetime(2026, 3, 31, 23, 0, tzinfo=timezone.utc)
@@ -160,3 +161,24 @@ def test_state_written_follows_the_events(spark, scratch):
     written = [p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.numInputRows]
     assert sorted(written)[0] <= 3 < 400 <= sorted(written)[1]
     assert spark.read.parquet(f"{scratch}/out").where("seq = 401").first().velocity == 2
+
+
+def test_worklist_of_open_alerts(spark, scratch):
+    # Made-up bursts: the last payments of each are alerts; one is redelivered, some are reviewed before or after they come.
+    rows = []
+    for user in "ab":
+        for i in range(8):
+            payload = {"event_id": f"{user}{i}", "user_id": user, "amount": 1.0, "device_type": "web", "country": "USA",
+                       "timestamp": (BASE + timedelta(seconds=i)).strftime("%Y-%m-%dT%H:%M:%S")}
+            rows.append((len(rows) + 1, None, bytearray(json.dumps(payload).encode()), BASE))
+    rows.append((17, None, rows[0][2], BASE))  # by now a0 would score high, but its first copy did not
+    rows.append((18, None, rows[7][2], BASE))
+    reviews = [[("b7", "legit"), ("a5", None), ("unknown", "fraud")], [("a6", "fraud"), (None, "fraud"), ("a6", None)]]
+    for half in (0, 1):
+        _stage(spark, rows[8 * half : 8 + 10 * half], f"{scratch}/raw/{half}", 1)
+        spark.createDataFrame(reviews[half], "event_id string, outcome string").write.parquet(f"{scratch}/reviews/{half}")
+        SW.start_opening_alerts(raw_file_stream(spark, f"{scratch}/raw/*/*"), f"{scratch}/out", f"{scratch}/opening").awaitTermination()
+        closing = table_stream(spark, f"{scratch}/reviews/*", "event_id string, outcome string")
+        SW.start_closing_alerts(closing, f"{scratch}/out", f"{scratch}/closing").awaitTermination()
+    got = {r.event_id: (r.seq, r.velocity, r.fraud_score) for r in SW.read_open_alerts(spark, f"{scratch}/out").collect()}
+    assert got == {"a5": (6, 6, 0.9), "a7": (8, 8, 0.9), "b5": (14, 6, 0.9), "b6": (15, 7, 0.9)}

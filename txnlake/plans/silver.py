@@ -216,7 +216,8 @@ def write_bronze_partitioned(
 
     ``partition_time`` picks the date: ``event`` (event time) or
     ``processing`` (processing time). Rewriting the same batch replaces its
-    files, so a replayed batch leaves no duplicates.
+    files, so a replayed batch leaves no duplicates. Rows are dealt by date, small
+    dates together and large ones split, so the number of files follows the data.
     """
     stamp = {"event": "event_time", "processing": "processed_at"}[partition_time]
     year, month, day = date_parts(utc_date(F.col(stamp)))
@@ -224,7 +225,7 @@ def write_bronze_partitioned(
         {"year": year, "month": month, "day": day, "batch": F.lit(batch_id).cast("long")}
     )
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", "year", "month", "day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month", "day", "batch")
         .json(path)

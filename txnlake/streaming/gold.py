@@ -32,7 +32,7 @@ def first_arrivals_stream(raw: DataFrame, velocity_threshold: int = S.VELOCITY_T
     of the micro-batches that it was in, are equal only the first time."""
     enriched = enrich_scored(scored_stream(raw, **velocity), velocity_threshold)
     return enriched.groupBy("event_id").agg(
-        F.min_by(F.struct("country", "amount", "fraud_score"), "seq").alias("first"),
+        F.min_by(F.struct("seq", "user_id", "country", "amount", "velocity", "fraud_score", "broker_ts"), "seq").alias("first"),
         F.min("processed_at").alias("first_at"),
         F.max("processed_at").alias("last_at"),
     )

@@ -54,6 +54,7 @@ def enrich_scored(rows: DataFrame, velocity_threshold: int = S.VELOCITY_THRESHOL
     return rows.filter(F.col("status") == "valid").select(
         "seq", "event_id", "user_id", "amount", "device_type", "country", "timestamp", "event_time",
         "velocity",
+        "broker_ts",
         score.alias("fraud_score"),
         reason.alias("fraud_reason"),
         "processed_at",
@@ -65,7 +66,7 @@ def enrich_scored(rows: DataFrame, velocity_threshold: int = S.VELOCITY_THRESHOL
 
 def _write_json(df: DataFrame, path: str, partitions: list[str]) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partitions).write.mode("overwrite")  # few files, whatever the number of tasks
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .json(path)
@@ -109,7 +110,7 @@ def write_ingest_batch(
     batch, began = batch.persist(), time.monotonic()
     number = F.lit(batch_id).cast("long").alias("batch")
     try:
-        enriched = enrich_scored(batch, velocity_threshold, window_us)
+        enriched = enrich_scored(batch, velocity_threshold, window_us).drop("broker_ts")
         stamp = {"processing": "processed_at", "event": "event_time"}[partition_time]
         year, month, day = date_parts(utc_date(F.col(stamp)))
         enriched = enriched.withColumns(

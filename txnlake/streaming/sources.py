@@ -18,18 +18,24 @@ def raw_file_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     return reader.parquet(path).select("seq", "value", "broker_ts")
 
 
-def kafka_seq(partition: Column, offset: Column) -> Column:
-    """One number for a partition (up to 32,767) and an offset (up to 2**48)."""
-    return F.shiftleft(partition.cast("bigint"), 48).bitwiseOR(offset)
+def kafka_seq(partition: Column, offset: Column, arrival: Column) -> Column:
+    """One number per record that follows arrival time across partitions.
+
+    Milliseconds come first, then the last 11 bits of the offset, then the partition
+    (up to 1,023). It is unique unless one partition takes over 2,048 records in a
+    millisecond."""
+    within = F.shiftleft(offset.bitwiseAND(F.lit(2_047)), 10).bitwiseOR(partition.cast("bigint"))
+    return F.shiftleft(F.unix_millis(arrival), 21).bitwiseOR(within)
 
 
 def raw_kafka_stream(
     spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
 ) -> DataFrame:
     """Raw records from a Kafka topic, earliest offsets first. The arrival
-    number joins partition and offset, so it is unique in the topic; the message
-    key keeps a user on one partition, so per-user arrival order is preserved. Needs the Kafka
-    connector on the classpath."""
+    number starts with the record's time, so of two copies on different partitions the
+    earlier one is the first; for that, the topic should stamp records when they are
+    appended (``message.timestamp.type=LogAppendTime``). Needs the Kafka connector on the
+    classpath."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -39,7 +45,7 @@ def raw_kafka_stream(
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load().select(
-        kafka_seq(F.col("partition"), F.col("offset")).alias("seq"), "value", F.col("timestamp").alias("broker_ts")
+        kafka_seq(F.col("partition"), F.col("offset"), F.col("timestamp")).alias("seq"), "value", F.col("timestamp").alias("broker_ts")
     )
 
 
