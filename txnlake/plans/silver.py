@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions import scoring as S
 from txnlake.functions.timeparse import date_parts, parse_iso_utc, utc_date
+from txnlake.operators.id_store import stored_ids, without_stored
 from txnlake.operators.partitioning import spread
 from txnlake.plans import ingest as I
 from txnlake.session import new_run_dir, read_if_present, read_table, table_path
@@ -87,27 +88,20 @@ SILVER_SCHEMA = (
 )
 
 
-def incremental_batch(fresh: DataFrame, silver: DataFrame) -> DataFrame:
-    """Silver rows with features from ``fresh`` Bronze objects (files not yet
-    processed).
+def stage_records(fresh: DataFrame, path: str) -> DataFrame:
+    """Typed records with an event id from ``fresh`` Bronze objects, written to ``path``
+    and read back, so that bodies are parsed once.
 
-    Raises :class:`MissingColumnsError` when the records together lack a
-    required column. Rows with a null event id or one already in ``silver``
-    are dropped; among new copies the earliest processed is kept.
-    """
-    parsed = B.parse_enriched(fresh).filter("ok")
-    presence = parsed.agg(
-        *[F.max(F.col("_v")[c].isNotNull().cast("int")).alias(c) for c in SILVER_REQUIRED]
-    ).first()
-    if presence is not None and any(presence[c] is not None for c in SILVER_REQUIRED):
-        missing = [c for c in SILVER_REQUIRED if not presence[c]]
+    Raises :class:`MissingColumnsError` when the records together lack a required column."""
+    seen = Observation()
+    present = [F.max(F.col("_v")[c].isNotNull()).alias(c) for c in SILVER_REQUIRED]
+    parsed = B.parse_enriched(fresh).filter("ok").observe(seen, F.count(F.lit(1)).alias("_records"), *present)
+    B.typed_records(parsed).filter(F.col("event_id").isNotNull()).write.parquet(path)
+    if seen.get["_records"]:
+        missing = [c for c in SILVER_REQUIRED if not seen.get[c]]
         if missing:
             raise MissingColumnsError(f"new Bronze records lack columns: {', '.join(missing)}")
-    records = B.scan_bronze_json(fresh).filter(F.col("event_id").isNotNull())
-    known = silver.select("event_id").filter(F.col("event_id").isNotNull()).distinct()
-    unseen = records.join(known, "event_id", "left_anti")
-    kept = _first_processed(unseen).select(*SILVER_REQUIRED)
-    return with_training_features(kept)
+    return fresh.sparkSession.read.parquet(path)
 
 
 def silver_incremental(
@@ -118,44 +112,51 @@ def silver_incremental(
     run_date: dt.date,
     seed_manifest: DataFrame | None = None,
     seed_silver: DataFrame | None = None,
+    ids_path: str | None = None,
 ) -> DataFrame:
     """Land unprocessed Bronze files into Silver under ``run_date`` and record
     them in the checkpoint at ``manifest_path`` after the write.
 
     The checkpoint and Silver are read from their folders (plus optional seed
-    tables holding earlier state). No new file is a no-op. A rerun after a
-    crash between the two writes lands nothing twice, because rows whose
-    event id is already in Silver are dropped. A damaged checkpoint file counts
-    as empty, in this run and later ones; a damaged Silver stops the job.
-    Returns the rows that this run appended.
+    tables holding earlier state). No new file is a no-op. Rows with a null event
+    id or one already in Silver are dropped; among new copies the earliest processed
+    is kept. A rerun after a crash between the two writes therefore lands nothing
+    twice. A damaged checkpoint file counts as empty, in this run and later ones; a
+    damaged Silver stops the job.
+
+    The event ids of Silver are looked up in a store at ``ids_path`` (default: beside
+    Silver), which each run brings up to date first; it can be rebuilt from Silver by
+    naming a new path. Returns the rows that this run appended.
     """
     manifest = read_if_present(spark, manifest_path, MANIFEST_SCHEMA, ignoreCorruptFiles=True)
     silver = read_if_present(spark, silver_path, SILVER_SCHEMA)
     run_id = uuid.uuid4().hex
+    work = new_run_dir(spark, "silver_batch")
     if seed_manifest is not None:
         manifest = manifest.unionByName(seed_manifest.select("file_key", "run_at"))
+    B.unprocessed_files(objects, manifest).select("path").write.parquet(f"{work}/files")
+    new_files = spark.read.parquet(f"{work}/files")
+    if new_files.isEmpty():
+        return spark.createDataFrame([], SILVER_SCHEMA).drop("run_id", "run_date")
+
+    fresh = objects.join(new_files, "path", "left_semi")
+    batch = _first_processed(stage_records(fresh, f"{work}/records"))
+    batch = without_stored(batch, stored_ids(silver, ids_path or f"{silver_path.rstrip('/')}_ids"))
     if seed_silver is not None:
-        silver = silver.unionByName(seed_silver.select("event_id"), allowMissingColumns=True)
-    new_files = B.unprocessed_files(objects, manifest).select("path").persist()
-    try:
-        if new_files.isEmpty():
-            return spark.createDataFrame([], SILVER_SCHEMA).drop("run_id", "run_date")
-        fresh = objects.join(new_files, "path", "left_semi")
-        batch = incremental_batch(fresh, silver)
-        stamp = dt.datetime.now(dt.timezone.utc)
-        (
-            batch.withColumns({"run_id": F.lit(run_id), "run_date": F.lit(run_date)})
-            .write.mode("append")
-            .partitionBy("run_date")
-            .parquet(silver_path)
-        )
-        (
-            new_files.select(F.col("path").alias("file_key"), F.lit(stamp).alias("run_at"))
-            .write.mode("append")
-            .parquet(manifest_path)
-        )
-    finally:
-        new_files.unpersist()
+        batch = without_stored(batch, seed_silver)
+    stamp = dt.datetime.now(dt.timezone.utc)
+    (
+        with_training_features(batch.select(*SILVER_REQUIRED))
+        .withColumns({"run_id": F.lit(run_id), "run_date": F.lit(run_date)})
+        .write.mode("append")
+        .partitionBy("run_date")
+        .parquet(silver_path)
+    )
+    (
+        new_files.select(F.col("path").alias("file_key"), F.lit(stamp).alias("run_at"))
+        .write.mode("append")
+        .parquet(manifest_path)
+    )
     landed = spark.read.schema(SILVER_SCHEMA).parquet(silver_path)
     return landed.filter((F.col("run_date") == F.lit(run_date)) & (F.col("run_id") == run_id)).drop("run_id", "run_date")
 

@@ -77,18 +77,20 @@ def _typed_fields(v: Column) -> list[Column]:
     ]
 
 
+def typed_records(parsed: DataFrame) -> DataFrame:
+    """Typed fields of readable objects from :func:`parse_enriched`, with the date parts
+    of their paths."""
+    year, month, day = path_date_parts(F.col("path"))
+    return parsed.select("path", *_typed_fields(F.col("_v")), year.alias("year"), month.alias("month"), day.alias("day"))
+
+
 def scan_bronze_json(objects: DataFrame, prefix: str = ENRICHED_PREFIX) -> DataFrame:
     """One typed row per enriched Bronze file whose body is one JSON object.
 
     Absent fields and JSON nulls are null, NaN stays NaN; year, month and day
     come from the path. Unreadable files are left out (see
     :func:`unreadable_enriched`)."""
-    year, month, day = path_date_parts(F.col("path"))
-    return (
-        parse_enriched(objects, prefix)
-        .filter("ok")
-        .select("path", *_typed_fields(F.col("_v")), year.alias("year"), month.alias("month"), day.alias("day"))
-    )
+    return typed_records(parse_enriched(objects, prefix).filter("ok"))
 
 
 def unreadable_enriched(objects: DataFrame, prefix: str = ENRICHED_PREFIX) -> DataFrame:
