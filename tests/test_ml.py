@@ -6,7 +6,13 @@ from txnlake.ml import encoding as E
 from txnlake.ml import registry as R
 from txnlake.ml import requests as Q
 from txnlake.ml.report import classification_report
-from txnlake.ml.train import high_value_training_rows, train_high_value_model
+from txnlake.ml.train import (
+    forest_encoder,
+    high_value_training_rows,
+    train_forest_classifier,
+    train_high_value_model,
+    training_sample,
+)
 
 
 def _newton_logistic(x, y, c=1.0, iters=100):
@@ -69,6 +75,32 @@ def test_one_hot_drops_first_level_and_zeroes_nulls(spark):
     assert got[(4, "device_type_web")] == 0 and got[(4, "device_type_tablet")] == 0
 
 
+def test_sparse_indicators_are_the_ones_of_the_long_form(spark, sf001):
+    reviews = spark.read.parquet(f"{sf001}/reviewed_txns.parquet")
+    ones = E.one_hot_long(reviews, "review_id", "outcome").filter("value = 1").select("review_id", "feature")
+    sparse = E.one_hot_sparse(reviews, "review_id", "outcome")
+    assert sorted(map(tuple, ones.collect())) == sorted(map(tuple, sparse.collect())) != []
+
+
+def test_forest_with_a_level_for_every_row(spark, scratch):
+    from pyspark.ml import PipelineModel
+
+    # Made-up reviews: the amount decides the outcome, and every merchant occurs once.
+    reviews = spark.range(20000).selectExpr(
+        "id AS review_id", "concat('shop ', id) AS merchant", "IF(id % 10 = 0, NULL, double(id % 7)) AS amount",
+        "IF(id % 10 != 0 AND id % 7 > 3, 'fraud', 'legit') AS outcome",
+    )
+    encoder, features = forest_encoder(reviews)
+    assert len(features) == 20000 and features[:2] == ["amount", "merchant_shop 1"]
+    few = training_sample(reviews, "review_id", len(features), max_cells=20_000_000)
+    assert 850 < few.count() < 1150 and training_sample(reviews, "review_id", 1) is reviews
+    report = {r.label: r for r in train_forest_classifier(reviews, f"{scratch}/forest", trees=5, max_cells=20_000_000).collect()}
+    assert report["accuracy"].support > 3800
+    # The saved model scores raw rows without an outcome.
+    scored = PipelineModel.load(f"{scratch}/forest").transform(reviews.drop("outcome"))
+    assert scored.filter("predicted_outcome IN ('fraud', 'legit')").count() == 20000
+
+
 def test_normalize_requests_rules(spark):
     # Made-up request bodies covering accepted and rejected forms.
     bodies = {
