@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from txnlake.llm.shards import assign_shards, curve_index, cut_order, shards_job
 
@@ -35,6 +36,14 @@ def test_shards_prune(spark, sf001):
     assert sum(r[1] for r in langs) / len(langs) < 3
 
 
+def test_smallest_and_largest_language_rule_out_shards(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").filter("lang IS NOT NULL")
+    shards = [set(r.langs) for r in assign_shards(docs).join(docs, "doc_id").groupBy("shard").agg(F.collect_set("lang").alias("langs")).collect()]
+    lacking = [(lang, s) for lang in set().union(*shards) for s in shards if lang not in s]
+    ruled_out = sum(not min(s) <= lang <= max(s) for lang, s in lacking)
+    assert lacking and ruled_out > 0.5 * len(lacking)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None), (1, None, None, None), (None, "", "en", None), *[(i, "same text", "en", "s") for i in range(40)]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").selectExpr("*", "1 as shard", "2 as size")

@@ -1,9 +1,10 @@
 """Sharding along a Hilbert curve.
 
-Each document's size, language and source are quantised to a grid; documents are
-ordered by where the curve visits their cell and the order is cut into runs of
+Each document's size, language and source are quantised to a grid, languages and
+sources by their rank among all rows in alphabetical order; documents are ordered by where the curve visits their cell and the order is cut into runs of
 equal length. Neighbours on the curve are neighbours in every dimension, so each
-shard covers small ranges of all of them and readers can skip whole files.
+shard covers small ranges of all of them and readers can skip whole files by the
+smallest and largest value that a file states.
 
 Nulls have a place on the grid of their own, below all values. Rows of one cell
 are ordered by a hash of the text, so equal texts lie together; repeated rows are
@@ -12,6 +13,9 @@ placed like any others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from os.path import commonprefix
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,13 +52,30 @@ def curve_index(points: list[np.ndarray], bits: int = BITS) -> np.ndarray:
     return index
 
 
-def _curve(size: pa.Array, lang: pa.Array, source: pa.Array) -> pa.Array:
-    return pa.array(curve_index([a.to_numpy(zero_copy_only=False) for a in (size, lang, source)]), pa.int64())
+def _value(name: str, skip: int = 0) -> Column:
+    """Seven bytes of a string after the first ``skip``, as a number in the same order."""
+    part = F.substring(F.col(name).cast("string").cast("binary"), skip + 1, 7)
+    return F.conv(F.hex(F.rpad(part, F.lit(7), F.lit(b"\0"))), 16, 10).cast("long")
+
+
+def value_bounds(docs: DataFrame, names: list[str]) -> dict[str, tuple[Column, list[int]]]:
+    """For each string column, its values as numbers and the bounds that cut them into
+    ranges of about equally many rows. Bytes that all values begin with are skipped."""
+    texts = [F.col(n).cast("string").cast("binary") for n in names]
+    ends = docs.agg(*[f(t) for t in texts for f in (F.min, F.max)]).first()
+    shared = [commonprefix([bytes(v or b"") for v in ends[2 * i : 2 * i + 2]]) for i in range(len(names))]
+    values = [_value(n, 0 if ends[2 * i] == ends[2 * i + 1] else len(shared[i])) for i, n in enumerate(names)]
+    cuts = [k / ((1 << BITS) - 1) for k in range(1, (1 << BITS) - 1)]
+    found = docs.agg(*[F.percentile_approx(v, cuts) for v in values]).first()
+    return {n: (v, list(f or [])) for n, v, f in zip(names, values, found)}
+
 
+def _curve_over(bounds: list[list[int]]) -> Callable[[pa.Array, pa.Array, pa.Array], pa.Array]:
+    def curve(size: pa.Array, *values: pa.Array) -> pa.Array:
+        places = [np.where(v.is_null(), 0, 1 + np.searchsorted(b, v.fill_null(0))) for v, b in zip(values, bounds)]
+        return pa.array(curve_index([size.to_numpy(zero_copy_only=False), *places]), pa.int64())
 
-def _cell(name: str) -> Column:
-    """A string's place on a dimension: 0 for null, else by its hash."""
-    return F.coalesce(F.crc32(F.col(name).cast("binary")) % ((1 << BITS) - 1) + 1, F.lit(0)).cast("int")
+    return curve
 
 
 def cut_order(ordered: DataFrame, total: int, shards: int) -> DataFrame:
@@ -77,7 +98,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     size = F.octet_length(text).cast("long") + 1
     octave = F.least(F.floor(F.log2(size) * 3), F.lit((1 << BITS) - 1)).cast("int")
-    curve = F.arrow_udf(_curve, "long")(octave, _cell("lang"), _cell("source"))
+    (lang, lang_bounds), (source, source_bounds) = value_bounds(docs, ["lang", "source"]).values()
+    curve = F.arrow_udf(_curve_over([lang_bounds, source_bounds]), "long")(octave, lang, source)
     placed = docs.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), curve.alias("curve"))
     order = ["curve", "text_crc32", "size", "doc_id"]
     ranges = placed.repartitionByRange(*order).sortWithinPartitions(*order)
