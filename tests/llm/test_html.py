@@ -1,3 +1,5 @@
+import time
+
 from pyspark.sql import functions as F
 
 from txnlake.llm.html_text import Page, main_text, page_texts_job
@@ -53,6 +55,24 @@ def test_wrappers_that_look_like_noise():
     assert text(parts + rest) == want
 
 
+def test_density_tells_unnamed_adverts_and_notices():
+    notice = '<div>We use cookies on this site. <a href="/c">More</a></div>'
+    advert = "<div>Buy this thing now, it is good and cheap.</div>"
+    parts = "".join(f"<div>{f'<p>{LONG} {LONG}</p>' * n}</div>" for n in (6, 3, 2))
+    want = "\n".join([f"{LONG} {LONG}"] * 11)
+    for tag in ("div", "article", "main"):
+        assert text(f"{notice}<{tag}>{parts}</{tag}>{advert}") == want
+    short = "<div><h2>Last</h2><p>Short end.</p></div>"
+    assert text(f"{notice}<div>{parts}{short}</div>{advert}") == f"{want}\nLast\nShort end."
+
+
+def test_long_broken_pages_take_time_in_proportion():
+    page = "<p>word" + "<font>a</i>" * 100_000
+    start = time.process_time()
+    assert text(page) == "word" + "a" * 100_000
+    assert time.process_time() - start < 5
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "<nav>a</nav>": "", "just text": "just text", "<p>a": "a", "<p class=": "", "</div><p>b</p></p>": "b", "a < b": "a < b", "<script>x": ""}
     deep = "<div>" * 3000 + "deep" + "</div>" * 3000

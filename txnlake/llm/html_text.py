@@ -5,8 +5,10 @@ elements that are hidden or named like adverts, sidebars or comments go only if
 the article is elsewhere: pages can be wrapped in one form, or in an element
 named after the layout. Each node's density is its characters per tag, adjusted for how much of it is links.
 The node whose children's densities sum to the most holds the main text. Other
-subtrees beside the path from it to the body belong too, unless they are mostly
-links: long articles come in several sections, of any size.
+subtrees beside the path from it to the body belong too, as long articles come in
+several sections, but not those that are mostly links. Outside an article element they
+also need half the lowest density on that path, or a heading of their own: adverts and
+notices that nothing names are short and have neither.
 
 Within a block white space becomes one space; blocks are joined by a line break,
 in page order. A null page, or one without main text, gives empty text. Broken
@@ -19,6 +21,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +41,8 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p "
     "pre section summary table tbody tfoot thead tr ul".split()
 )
-PROSE = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote figure figcaption table ul ol dl".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("p pre blockquote figure figcaption table ul ol dl".split())
 #: Words in class, id or role that mark what is not the article.
 NOISE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
@@ -84,6 +88,8 @@ class Page:
         self.articles: set[int] = set()
         self.block = 0
         self.stack: list[tuple[str, int]] = [("body", 0)]  # node -1: within noise
+        self.open: defaultdict[str, list[int]] = defaultdict(list)  # places of each element in the stack
+        self.scopes = [0]  # places of those in SCOPES
         self._read(source)
         if self.doubts:
             self._drop(self._noise())
@@ -140,10 +146,13 @@ class Page:
             elif named or name == "form":
                 self.doubts[node] = named or FORM
             self.doubt.append(node if node in self.doubts else self.doubt[parent])
+        self.open[name].append(len(self.stack))
+        if name in SCOPES:
+            self.scopes.append(len(self.stack))
         self.stack.append((name, node))
 
     def _is_noise(self, name: str) -> bool:
-        return name in NOISE or name == "header" and not any(t in ("article", "main") for t, _ in self.stack)
+        return name in NOISE or name == "header" and not (self.open["article"] or self.open["main"])
 
     def _noise(self) -> set[int]:
         """Which of the doubtful nodes are noise. Each is held against the text
@@ -184,21 +193,24 @@ class Page:
         self.parents = [-1, *(place[self.parents[k]] for k in kept[1:])]
         self.pieces = [(place[node], block, text) for node, block, text in self.pieces if place[node] >= 0]
 
+    def _end(self, place: int) -> None:
+        """End the element at a place of the stack with all inside it."""
+        while len(self.stack) > place:
+            name, _ = self.stack.pop()
+            self.open[name].pop()
+            if name in SCOPES:
+                self.scopes.pop()
+
     def _end_unclosed(self, kinds: set[str]) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i][0] in kinds:
-                del self.stack[i:]
-                return
-            if self.stack[i][0] in SCOPES:
-                return
+        place = max((self.open[k][-1] for k in kinds if self.open[k]), default=0)
+        if place > self.scopes[-1]:
+            self._end(place)
 
     def _close(self, name: str) -> None:
         if name in BLOCKS:
             self.block += 1
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i][0] == name:
-                del self.stack[i:]
-                return
+        if self.open[name]:
+            self._end(self.open[name][-1])
 
     def densities(self) -> list[float]:
         """Composite text density of each node: characters per tag, raised or
@@ -249,13 +261,19 @@ class Page:
         while node > 0:
             node = self.parents[node]
             path.add(node)
+        least = min(density[node] for node in path) / 2
+        headed, sheltered = [t in HEADINGS for t in self.tags], [False] * n
+        for node in range(n - 1, 0, -1):
+            headed[self.parents[node]] |= headed[node]
         lists, kept = self.link_lists(), [False] * n
         for node in range(n):
             parent = self.parents[node]
+            sheltered[node] = self.tags[node] in ("article", "main") or parent >= 0 and sheltered[parent]
             if node == best or parent >= 0 and kept[parent]:
                 kept[node] = True
             elif parent in path and node not in path:
-                kept[node] = self.tags[node] in PROSE or not lists[node]
+                dense = density[node] >= least or headed[node] or sheltered[parent] or self.tags[node] not in BLOCKS
+                kept[node] = self.tags[node] in PROSE or dense and not lists[node]
         return [k or node in path for node, k in enumerate(kept)]
 
     def main_text(self) -> str:
