@@ -12,6 +12,7 @@ from txnlake.streaming import ingest as SI
 from txnlake.streaming import lag as SL
 from txnlake.streaming import worklist as SW
 from txnlake.streaming.sources import raw_file_stream, table_stream
+from txnlake.streaming.velocity import USER_GROUPS
 
 BASE = datetime(2026, 3, 31, 23, 0, tzinfo=timezone.utc)
 
@@ -159,7 +160,8 @@ def test_state_written_follows_the_events(spark, scratch):
     query = SG.start_velocity_stream(raw_file_stream(spark, f"{scratch}/src/*/*", 1), f"{scratch}/out", f"{scratch}/ck")
     query.awaitTermination()
     written = [p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.numInputRows]
-    assert sorted(written)[0] <= 3 < 400 <= sorted(written)[1]
+    # One entry for each group of users that has events in the hour, however many users it has.
+    assert sorted(written) == [1, USER_GROUPS]
     assert spark.read.parquet(f"{scratch}/out").where("seq = 401").first().velocity == 2
 
 

@@ -1,28 +1,30 @@
-"""Ten-minute velocity on a stream with map state.
+"""Ten-minute velocity on a stream with list state.
 
 Window functions are not available on streams, so the times of earlier events are
-kept in state, one entry for each user and ten-minute slot. A micro-batch reads and
-writes only the slots that its own events touch.
+kept in state. Events are dealt into one key for each hour and each of ``user_groups``
+groups of users. A key reads its times at once and appends those of the micro-batch at
+once: a user mostly has few events in an hour, so single look-ups would take far longer
+than the counting. A micro-batch reads only the hours that its own events touch and
+writes only its own events.
 
-Events are dealt into ``user_groups`` keys by user and hour, so a very active user
-spreads over as many keys as it has hours in a replay or a catch-up. An event near
-the end of an hour also goes to the next hour's key, as context only; every event
-then finds its whole window under its own key.
+An event near the end of an hour also goes to the next hour's key, as context only;
+every event then finds its whole window under its own key. No task ever holds more
+than one key's rows, and a very active user spreads over as many keys as it has hours.
 
 Rows of a key are processed in arrival (``seq``) order. A late event counts the
 events of its own window that are still remembered; output already emitted is never
-revised. A slot is forgotten some days after its last event arrived, whatever the
-event times are, and no record is ever dropped for being late. Rejected records pass
-through under keys of their own and never touch state.
+revised. An event is forgotten some days after it arrived, whatever the event times
+are, and no record is ever dropped for being late. Rejected records pass through
+under keys of their own and never touch state.
 """
 
 from __future__ import annotations
 
 import sys
-from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -45,43 +47,37 @@ class TrailingCounts(StatefulProcessor):
     with it, itself included.
 
     Rows come as few columns, because each one costs: ``seq`` (negative for
-    context), the packed pass-through ``row``, the hashed ``user``, the event
-    time ``at`` and the slot ``slot``, numbered without gaps within an hour and
-    its context. Their names must not start with an underscore to get here."""
+    context), the packed pass-through ``row``, the hashed ``user`` and the event
+    time ``at``. Their names must not start with an underscore to get here."""
 
     def __init__(self, window_us: int, remember_days: float | None):
         self.window_us = window_us
         self.ttl_ms = None if remember_days is None else int(remember_days * 86_400_000)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.slots = handle.getMapState("slots", "user bigint, slot bigint", "times binary", self.ttl_ms)
-
-    def _held(self, slot: tuple[int, int]) -> array:
-        times = array("q")
-        if (found := self.slots.getValue(slot)) is not None:
-            times.frombytes(bytes(found[0]))
-        return times
+        self.events = handle.getListState("events", "users binary, times binary", self.ttl_ms)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        if key[0] < 0:  # rejected records
+        if key[1] < 0:  # rejected records
             for frame in rows:
                 yield self._output(frame, [None] * len(frame))
             return
         frame = pd.concat(list(rows), ignore_index=True)
         frame = frame.iloc[frame["seq"].where(frame["seq"] >= 0, -frame["seq"] - 1).argsort()]
-        held: dict[tuple[int, int], array] = {}
-        touched, counts = set(), []
-        for user, slot, at in zip(frame["user"].tolist(), frame["slot"].tolist(), frame["at"].tolist(), strict=True):
-            own, before = (user, slot), (user, slot - 1)
-            for s in (own, before):
-                if s not in held:
-                    held[s] = self._held(s)
-            start = at - self.window_us
-            insort(held[own], at)
-            counts.append(bisect_right(held[own], at) - bisect_right(held[own], start) + len(held[before]) - bisect_right(held[before], start))
-            touched.add(own)
-        for slot in touched:
-            self.slots.updateValue(slot, (held[slot].tobytes(),))
+        users, at = frame["user"].to_numpy("int64"), frame["at"].to_numpy("int64")
+        times: dict[int, list[int]] = {user: [] for user in users.tolist()}
+        for earlier in self.events.get():
+            for user, then in zip(*(np.frombuffer(part, "int64").tolist() for part in earlier), strict=True):
+                if user in times:
+                    times[user].append(then)
+        for held in times.values():
+            held.sort()
+        counts = []
+        for user, now in zip(users.tolist(), at.tolist(), strict=True):
+            held = times[user]
+            insort(held, now)
+            counts.append(bisect_right(held, now) - bisect_right(held, now - self.window_us))
+        self.events.appendValue((users.tobytes(), at.tobytes()))
         yield self._output(frame, counts)
 
     @staticmethod
@@ -114,7 +110,7 @@ def velocity_stream(
     its neighbours no longer counts them, but is put out like any other. None
     keeps all. ``user_groups`` is about the number of cores; it and the window must
     stay the same for as long as a checkpoint is used. The query has to run on a
-    state store with map state; :func:`txnlake.streaming.start.start` sees to it.
+    state store with list state; :func:`txnlake.streaming.start.start` sees to it.
     """
     out_cols = [f.split()[0] for f in output_schema.split(",")]
     fields = [f.strip() for f in output_schema.split(",") if f.split()[0] not in ("velocity", "seq")]
@@ -123,18 +119,16 @@ def velocity_stream(
     hourly = in_buckets(validated.withColumn("_us", F.when(valid, micros(F.col("event_time"))).otherwise(0)), "_us", window_us, bucket_us)
     own = F.col("_bucket") == F.col("_own_bucket")
     user = F.xxhash64("user_id")
-    slots = -(-bucket_us // window_us) + 1  # in an hour, and one of context before it
-    since = F.col("_us") - F.col("_bucket") * F.lit(bucket_us) + F.lit(window_us)
     keyed = hourly.select(
         F.when(own, F.col("seq")).otherwise(-F.col("seq") - 1).alias("seq"),
         F.when(own, packed).alias("row"),
         user.alias("user"),
         F.col("_us").alias("at"),
-        (F.col("_bucket") * slots + F.floor(since / F.lit(window_us))).alias("slot"),
-        F.when(valid, F.pmod(F.xxhash64("user_id", "_bucket"), F.lit(user_groups)))
-        .otherwise(-1 - F.pmod(F.col("seq"), F.lit(user_groups))).cast("long").alias("key"),
+        F.col("_bucket").alias("hour"),
+        F.when(valid, F.pmod(user, F.lit(user_groups)))
+        .otherwise(-1 - F.pmod(F.col("seq"), F.lit(user_groups))).cast("long").alias("group"),
     )
-    scored = keyed.groupBy("key").transformWithStateInPandas(
+    scored = keyed.groupBy("hour", "group").transformWithStateInPandas(
         TrailingCounts(window_us, remember_days), "seq bigint, row string, velocity bigint", "append", "processingTime"
     )
     row = F.from_json("row", ", ".join(fields), {"timestampFormat": _TS_FORMAT})
