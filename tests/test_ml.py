@@ -5,6 +5,8 @@ import pytest
 from txnlake.ml import encoding as E
 from txnlake.ml import registry as R
 from txnlake.ml import requests as Q
+from txnlake.ml.encoding import train_test_split
+from txnlake.ml.forest import Forest
 from txnlake.ml.report import classification_report
 from txnlake.ml.train import (
     forest_encoder,
@@ -101,6 +103,22 @@ def test_forest_with_a_level_for_every_row(spark, scratch):
     assert scored.filter("predicted_outcome IN ('fraud', 'legit')").count() == 20000
 
 
+def test_large_forest_is_kept_in_parts(spark, scratch):
+    from pyspark.ml import PipelineModel
+
+    # Made-up reviews: the amount decides the outcome. Ids repeat.
+    reviews = spark.range(2000).selectExpr(
+        "id DIV 2 AS review_id", "double(id % 7) AS amount", "double(id % 5) AS other", "IF(id % 7 > 3, 'fraud', 'legit') AS outcome",
+    )
+    report = {r.label: r for r in train_forest_classifier(reviews, f"{scratch}/forest", trees=7, part_leaves=5000).collect()}
+    held_out = train_test_split(reviews, "review_id").filter("split = 'test'").count()
+    assert (report["accuracy"].precision, report["accuracy"].support) == (1.0, held_out)
+    forest = Forest.load(spark, f"{scratch}/forest")
+    grown = [PipelineModel.load(part).stages[-2].getNumTrees for part in forest.parts]
+    assert sum(grown) == 7 and max(grown) <= 3
+    assert forest.transform(reviews.drop("outcome")).filter("(predicted_outcome = 'fraud') = (amount > 3)").count() == 2000
+
+
 def test_normalize_requests_rules(spark):
     # Made-up request bodies covering accepted and rejected forms.
     bodies = {
