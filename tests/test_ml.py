@@ -119,6 +119,20 @@ def test_large_forest_is_kept_in_parts(spark, scratch):
     assert forest.transform(reviews.drop("outcome")).filter("(predicted_outcome = 'fraud') = (amount > 3)").count() == 2000
 
 
+def test_parts_follow_the_trees_grown(spark, scratch, monkeypatch):
+    from pyspark.ml import PipelineModel
+
+    from txnlake.ml import forest as M
+
+    # Made-up reviews: many rows, but few leaves, because the amount decides the outcome.
+    reviews = spark.range(2000).selectExpr("id AS review_id", "double(id % 7) AS amount", "IF(id % 7 > 3, 'fraud', 'legit') AS outcome")
+    monkeypatch.setattr(M, "WHOLE_LEAVES", 5000)
+    for most, wanted in ((1000, [1, 6]), (1, [1] * 7)):
+        monkeypatch.setattr(M, "PART_LEAVES", most)
+        forest = M.train_forest(reviews, forest_encoder(reviews)[0], f"{scratch}/{most}", trees=7)
+        assert [PipelineModel.load(part).stages[-2].getNumTrees for part in forest.parts] == wanted
+
+
 def test_normalize_requests_rules(spark):
     # Made-up request bodies covering accepted and rejected forms.
     bodies = {
