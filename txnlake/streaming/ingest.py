@@ -79,10 +79,21 @@ VELOCITY_BOUNDS = ("1", "2", "3", "5", "10", "20")
 
 def health_counts(batch: DataFrame, velocity_threshold: int, alert_threshold: float) -> DataFrame:
     """Counts of a micro-batch's records by outcome, country, device, and score
-    and velocity up to each bound, as (metric, label, events)."""
+    and velocity up to each bound, as (metric, label, events).
+
+    Records that are alike in all of these are counted first. Only those few counts
+    are spread over the metrics."""
     score, _ = S.rule_fraud_score(F.col("amount"), F.col("velocity"), velocity_threshold)
     valid = F.col("status") == "valid"
 
+    def bounds_passed(value, bounds):
+        return sum((value > float(b)).cast("int") for b in bounds)
+
+    alike = batch.groupBy(
+        "status", "country", "device_type", (score >= alert_threshold).alias("alert"),
+        bounds_passed(score, SCORE_BOUNDS).alias("scores"), bounds_passed(F.col("velocity"), VELOCITY_BOUNDS).alias("velocities"),
+    ).agg(F.count(F.lit(1)).alias("events"))
+
     def count(metric: str, label, when=None):
         entry = F.struct(F.lit(metric).alias("metric"), label.alias("label"))
         return entry if when is None else F.when(when, entry)
@@ -91,13 +102,13 @@ def health_counts(batch: DataFrame, velocity_threshold: int, alert_threshold: fl
         count("records", F.lit("all")),
         count("processed", F.lit("success"), valid),
         count("failed", F.col("status"), ~valid),
-        count("fraud_alert", F.lit("all"), valid & (score >= alert_threshold)),
+        count("fraud_alert", F.lit("all"), valid & F.col("alert")),
         *(count(c, F.col(c), valid) for c in ("country", "device_type")),
-        *(count("fraud_score", F.lit(b), valid & (score <= float(b))) for b in SCORE_BOUNDS),
-        *(count("velocity", F.lit(b), valid & (F.col("velocity") <= int(b))) for b in VELOCITY_BOUNDS),
+        *(count("fraud_score", F.lit(b), valid & (F.col("scores") <= i)) for i, b in enumerate(SCORE_BOUNDS)),
+        *(count("velocity", F.lit(b), valid & (F.col("velocities") <= i)) for i, b in enumerate(VELOCITY_BOUNDS)),
     ]
-    counted = batch.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
-    return counted.groupBy("e.metric", "e.label").agg(F.count(F.lit(1)).alias("events"))
+    counted = alike.select("events", F.explode(F.array_compact(F.array(*entries))).alias("e"))
+    return counted.groupBy("e.metric", "e.label").agg(F.sum("events").alias("events"))
 
 
 def write_ingest_batch(
