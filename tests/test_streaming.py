@@ -12,6 +12,7 @@ from txnlake.streaming import ingest as SI
 from txnlake.streaming import lag as SL
 from txnlake.streaming import worklist as SW
 from txnlake.streaming.sources import raw_file_stream, table_stream
+from txnlake.streaming.start import start
 from txnlake.streaming.velocity import USER_GROUPS
 
 BASE = datetime(2026, 3, 31, 23, 0, tzinfo=timezone.utc)
@@ -184,3 +185,18 @@ def test_worklist_of_open_alerts(spark, scratch):
         SW.start_closing_alerts(closing, f"{scratch}/out", f"{scratch}/closing").awaitTermination()
     got = {r.event_id: (r.seq, r.velocity, r.fraud_score) for r in SW.read_open_alerts(spark, f"{scratch}/out").collect()}
     assert got == {"a5": (6, 6, 0.9), "a7": (8, 8, 0.9), "b5": (14, 6, 0.9), "b6": (15, 7, 0.9)}
+
+
+def test_only_rejects_carry_their_payload(spark, scratch):
+    rows = _raw_rows()
+    _stage(spark, rows, f"{scratch}/src", 1)
+    kept = []
+
+    def keep(batch, _):
+        kept.extend(batch.select("seq", "status", "value").collect())
+
+    writer = SI.scored_stream(raw_file_stream(spark, f"{scratch}/src/*")).writeStream.foreachBatch(keep)
+    start(spark, writer.option("checkpointLocation", f"{scratch}/ck"), True).awaitTermination()
+    payload = {r[0]: r[2] for r in rows}
+    assert len(kept) == len(rows)
+    assert all(r.value == (None if r.status == "valid" else payload[r.seq]) for r in kept)

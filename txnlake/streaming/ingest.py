@@ -39,11 +39,12 @@ DEAD_LETTER_SCHEMA = "seq bigint, status string, payload binary, reasons array<s
 
 def scored_stream(raw: DataFrame, **velocity: float) -> DataFrame:
     """Every raw record with status, reasons and, for valid ones, velocity;
-    ``velocity`` takes the settings of :func:`velocity_stream`.
+    ``velocity`` takes the settings of :func:`velocity_stream`. Only rejected
+    records keep their payload.
 
     ``processed_at`` is the micro-batch's own time, which the checkpoint
     records: a replay on a later day gets the same one, and so the same folder."""
-    validated = I.with_event_time(I.validate(raw))
+    validated = I.with_event_time(I.validate(raw)).withColumn("value", F.when(F.col("status") != "valid", F.col("value")))
     scored = velocity_stream(validated, STREAM_SCHEMA, **velocity)
     return scored.withColumn("processed_at", F.current_timestamp())
 
