@@ -187,6 +187,14 @@ def test_worklist_of_open_alerts(spark, scratch):
     assert got == {"a5": (6, 6, 0.9), "a7": (8, 8, 0.9), "b5": (14, 6, 0.9), "b6": (15, 7, 0.9)}
 
 
+def test_scored_rows_are_read_back_once(spark, scratch):
+    _stage(spark, _raw_rows()[:5], f"{scratch}/src", 1)
+    writer = SI.enrich_scored(SI.scored_stream(raw_file_stream(spark, f"{scratch}/src/*"))).writeStream.format("parquet")
+    query = start(spark, writer.option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck"), True)
+    query.awaitTermination()
+    assert query._jsq.explainInternal(False).count("from_json(") == 1
+
+
 def test_only_rejects_carry_their_payload(spark, scratch):
     rows = _raw_rows()
     _stage(spark, rows, f"{scratch}/src", 1)

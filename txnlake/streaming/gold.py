@@ -19,7 +19,8 @@ def start_velocity_stream(
 ) -> StreamingQuery:
     """Velocity of every valid record, appended exactly once to Parquet.
     ``velocity`` takes the settings of :func:`velocity_stream`."""
-    rows = scored_stream(raw, **velocity).filter(F.col("status") == "valid").select("seq", "user_id", "event_time", "velocity")
+    scored = scored_stream(raw, f"{VELOCITY_SCHEMA}, status string", **velocity)
+    rows = scored.filter(F.col("status") == "valid").drop("status", "processed_at")
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).option("path", out_dir)
     return start(raw.sparkSession, writer.outputMode("append"), available_now)
 

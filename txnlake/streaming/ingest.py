@@ -37,15 +37,16 @@ ENRICHED_JSON_SCHEMA = (
 DEAD_LETTER_SCHEMA = "seq bigint, status string, payload binary, reasons array<string>, batch bigint"
 
 
-def scored_stream(raw: DataFrame, **velocity: float) -> DataFrame:
+def scored_stream(raw: DataFrame, schema: str = STREAM_SCHEMA, **velocity: float) -> DataFrame:
     """Every raw record with status, reasons and, for valid ones, velocity;
     ``velocity`` takes the settings of :func:`velocity_stream`. Only rejected
-    records keep their payload.
+    records keep their payload. Each column of ``schema`` is carried past the
+    velocity state, which takes time, so ask for no more than needed.
 
     ``processed_at`` is the micro-batch's own time, which the checkpoint
     records: a replay on a later day gets the same one, and so the same folder."""
     validated = I.with_event_time(I.validate(raw)).withColumn("value", F.when(F.col("status") != "valid", F.col("value")))
-    scored = velocity_stream(validated, STREAM_SCHEMA, **velocity)
+    scored = velocity_stream(validated, schema, **velocity)
     return scored.withColumn("processed_at", F.current_timestamp())
 
 

@@ -132,6 +132,5 @@ def velocity_stream(
         TrailingCounts(window_us, remember_days), "seq bigint, row string, velocity bigint", "append", "processingTime"
     )
     row = F.from_json("row", ", ".join(fields), {"timestampFormat": _TS_FORMAT})
-    return scored.select("seq", row.alias("_r"), "velocity").select(
-        *[F.col(c) if c in ("seq", "velocity") else F.col(f"_r.{c}").alias(c) for c in out_cols]
-    )
+    # Filters stay above a generator; below, each of them would read every row once more.
+    return scored.select("seq", "velocity", F.inline(F.array(row))).select(*out_cols)
