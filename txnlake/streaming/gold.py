@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions import scoring as S
 from txnlake.session import read_if_present
-from txnlake.streaming.ingest import enrich_scored, scored_stream
+from txnlake.streaming.ingest import PAYMENT_SCHEMA, enrich_scored, scored_stream
 from txnlake.streaming.start import start
 
 VELOCITY_SCHEMA = "seq bigint, user_id string, event_time timestamp, velocity bigint"
@@ -31,7 +31,7 @@ def first_arrivals_stream(raw: DataFrame, velocity_threshold: int = S.VELOCITY_T
     The smallest ``seq`` decides, also between copies in one micro-batch. An id
     comes out again with every later copy; ``first_at`` and ``last_at``, the times
     of the micro-batches that it was in, are equal only the first time."""
-    enriched = enrich_scored(scored_stream(raw, **velocity), velocity_threshold)
+    enriched = enrich_scored(scored_stream(raw, PAYMENT_SCHEMA, **velocity), velocity_threshold)
     return enriched.groupBy("event_id").agg(
         F.min_by(F.struct("seq", "user_id", "country", "amount", "velocity", "fraud_score", "broker_ts"), "seq").alias("first"),
         F.min("processed_at").alias("first_at"),

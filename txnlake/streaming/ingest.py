@@ -28,6 +28,8 @@ STREAM_SCHEMA = (
     "event_id string, user_id string, amount double, device_type string, country string, "
     "timestamp string, event_time timestamp, velocity bigint"
 )
+# The same without what only dead letters need.
+PAYMENT_SCHEMA = STREAM_SCHEMA.replace("reasons array<string>, value binary, ", "")
 ENRICHED_JSON_SCHEMA = (
     "seq bigint, event_id string, user_id string, amount double, device_type string, "
     "country string, timestamp string, event_time timestamp, velocity bigint, "
