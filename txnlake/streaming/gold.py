@@ -122,7 +122,7 @@ def start_hourly_alerts_stream(
     payments have been seen that are ``watermark`` past its end; alerts that come
     after that are counted apart and never lost."""
     writer = (
-        scored_stream(raw, **velocity)
+        scored_stream(raw, PAYMENT_SCHEMA, **velocity)
         .writeStream.foreachBatch(_add_hourly_alerts(out_dir, watermark, alert_threshold, velocity_threshold))
         .option("checkpointLocation", checkpoint_dir)
     )
